@@ -379,3 +379,12 @@ def product_analytics_keyed(funnel: DataFrame) -> DataFrame:
     """The stored funnel table layout (without the page id used for tie-breaks)."""
     return funnel.select("product", "views", "carted", "abandoned", "purchases")
 
+
+
+def click_uplift(visits: DataFrame) -> DataFrame:
+    """Purchase rate of visits with and without an ad click, keyed by a boolean; cohorts present only."""
+    return visits.groupBy((F.col("click") > 0).alias("clicked")).agg(
+        F.count("*").alias("visitors"),
+        F.sum("purchase").cast("bigint").alias("purchases"),
+        percent(F.sum("purchase"), F.count("*")).alias("purchase_rate"),
+    )

@@ -113,3 +113,7 @@ def click_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exposure_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.exposure_uplift(_visits(spark, tables_dir))
+
+
+def click_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.click_uplift(_visits(spark, tables_dir))

@@ -451,3 +451,8 @@ def delivery_report(ratings: DataFrame, items: DataFrame, orders: DataFrame) ->
         speed.alias("average_speed_km_per_h"),
         F.col("pizzas").alias("number_of_pizzas"),
     )
+
+
+def hour_of_day_order_volume(items: DataFrame) -> DataFrame:
+    """Items per hour of the day (0 to 23), all days pooled."""
+    return items.groupBy(F.hour("order_time").alias("hour_of_day")).agg(F.count("*").alias("pizzas_ordered"))

@@ -146,3 +146,7 @@ def revenue_with_extras(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_revenue_after_runner_fee(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.net_revenue_after_runner_fee(items(spark, tables_dir), orders(spark, tables_dir))
+
+
+def hour_of_day_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.hour_of_day_order_volume(items(spark, tables_dir))

@@ -249,3 +249,10 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
         (price - credit).cast("decimal(5,2)").alias("amount"),
         F.row_number().over(pw).cast("int").alias("payment_order"),
     )
+
+
+def monthly_plan_starts(subs: DataFrame) -> DataFrame:
+    """Plan starts of every plan per calendar month: ``month_starting``, ``plan_starts``."""
+    return distinct_changes(subs).groupBy(month_start("start_date").alias("month_starting")).agg(
+        F.count("*").alias("plan_starts")
+    )

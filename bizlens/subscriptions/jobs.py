@@ -63,3 +63,7 @@ def pro_to_basic_downgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the 2020 payments as ``payments`` (replacing any earlier table) and return them."""
     return replace_table(A.payment_schedule(_subs(spark, tables_dir)), spark, "payments")
+
+
+def monthly_plan_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.monthly_plan_starts(_subs(spark, tables_dir))

@@ -246,3 +246,8 @@ def period_growth_by_dimension(
         "after_sales",
         _growth_pct(F.col("before_sales"), F.col("after_sales")).alias("percentage_growth"),
     )
+
+
+def week_coverage(clean: DataFrame) -> DataFrame:
+    """ISO week numbers that have at least one row."""
+    return clean.select("week_number").distinct()

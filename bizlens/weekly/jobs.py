@@ -72,3 +72,7 @@ def yearly_period_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_growth_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.period_growth_by_dimension(clean(spark, tables_dir))
+
+
+def week_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.week_coverage(clean(spark, tables_dir))
