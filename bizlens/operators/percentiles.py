@@ -1,17 +1,19 @@
 """Percentiles of a column per group: exact interpolated, exact discrete, approximate.
 
-The exact forms keep one counter per distinct value of the group (partial
-aggregates on each map task are merged after the shuffle), so their memory
-grows with the number of distinct values, not rows: fine for day counts and
-other low-cardinality measures. For high-cardinality money columns at scale,
-the approximate form keeps a fixed-size sketch with a stated rank error.
+The exact aggregate forms keep one counter per distinct value of the group
+(partial aggregates on each map task are merged after the shuffle), so their
+memory grows with the number of distinct values, not rows: fine for day
+counts and other low-cardinality measures. For a high-cardinality money
+column over a whole table, :func:`bucketed_discrete_percentiles` is exact
+with bounded memory per task, and the approximate form keeps a fixed-size
+sketch with a stated rank error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sketch accuracy: the rank error is at most n / ACCURACY.
@@ -34,3 +36,49 @@ def discrete_percentile(c: str, p: float) -> Column:
 def approx_percentiles(c: str, ps: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> Column:
     """Values of the column whose rank is within ``n / accuracy`` of ``p * n``."""
     return F.percentile_approx(F.col(c), [float(p) for p in ps], accuracy)
+
+
+def bucketed_discrete_percentiles(
+    df: DataFrame, c: str, ps: Sequence[float], scale: int = 2, buckets: int = 65_536
+) -> DataFrame:
+    """Exact discrete percentiles of a decimal column with bounded memory per task.
+
+    Returns one row per requested ``p`` with columns ``p`` and ``value``: the
+    smallest value whose cumulative share of rows reaches ``p``, NULL when
+    there are no rows.
+
+    Values are taken as whole units of ``10^-scale``. Only the first step,
+    counting rows per distinct value, touches every row (with partial
+    aggregation). The distinct values are then cut into ``buckets`` equal
+    ranges; cumulative counts over the (at most ``buckets``) range totals
+    find the range that holds each percentile's rank, and only that range's
+    distinct values, at most its width, are ranked exactly. No task ever
+    holds more than ``buckets`` range totals or one range's values.
+    """
+    units = df.select((F.col(c) * F.lit(10**scale)).cast("long").alias("u")).filter(F.col("u").isNotNull())
+    per_value = units.groupBy("u").agg(F.count("*").alias("n"))
+    stats = per_value.agg(F.min("u").alias("_lo"), F.max("u").alias("_hi"), F.sum("n").alias("_total"))
+    width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(buckets)).cast("long"))
+    stats = stats.withColumn("_width", width)
+    spark = df.sparkSession
+    targets = spark.createDataFrame([(float(p),) for p in ps], "p double").crossJoin(F.broadcast(stats))
+    rank = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("p").cast("decimal(20,18)") * F.col("_total")).cast("long"))
+    targets = targets.withColumn("_k", rank)
+
+    bucketed = per_value.crossJoin(F.broadcast(stats.select("_lo", "_width"))).withColumn(
+        "_b", F.floor((F.col("u") - F.col("_lo")) / F.col("_width")).cast("long")
+    )
+    per_bucket = bucketed.groupBy("_b").agg(F.sum("n").alias("_c"))
+    running = per_bucket.withColumn(
+        "_end", F.sum("_c").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_start", F.col("_end") - F.col("_c"))
+    chosen = targets.join(
+        F.broadcast(running), (F.col("_k") > F.col("_start")) & (F.col("_k") <= F.col("_end"))
+    ).select("p", "_b", (F.col("_k") - F.col("_start")).alias("_r"))
+    inside = bucketed.join(F.broadcast(chosen), "_b").withColumn(
+        "_cum", F.sum("n").over(Window.partitionBy("p").orderBy("u").rowsBetween(Window.unboundedPreceding, 0))
+    )
+    picked = inside.filter(F.col("_cum") >= F.col("_r")).groupBy("p").agg(F.min("u").alias("u"))
+    value = (F.col("u").cast("decimal(38,0)") / F.lit(10**scale)).cast(f"decimal(28,{scale})")
+    requested = spark.createDataFrame([(float(p),) for p in ps], "p double")
+    return requested.join(picked, "p", "left").select("p", value.alias("value"))

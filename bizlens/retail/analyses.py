@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import percent, round_half_up, round_mean
-from bizlens.operators.percentiles import approx_percentiles, discrete_percentile
+from bizlens.operators.percentiles import approx_percentiles, bucketed_discrete_percentiles
 
 MONEY = "decimal(28,2)"
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -76,9 +76,16 @@ def _rounded_net(sales: DataFrame) -> DataFrame:
 
 
 def basket_revenue_quartiles(sales: DataFrame) -> DataFrame:
-    """Exact discrete quartiles of the rounded net revenue per transaction."""
+    """Exact discrete quartiles of the rounded net revenue per transaction.
+
+    Computed by value ranges (see ``bucketed_discrete_percentiles``), so no
+    task holds every distinct transaction value.
+    """
     v = _rounded_net(sales)
-    return v.agg(*[discrete_percentile("v", p).cast(MONEY).alias(name) for name, p in QUARTILES.items()])
+    per_p = bucketed_discrete_percentiles(v, "v", list(QUARTILES.values()), scale=2)
+    return per_p.agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).cast(MONEY).alias(name) for name, p in QUARTILES.items()]
+    )
 
 
 def basket_revenue_quartiles_approx(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
