@@ -13,12 +13,14 @@ Event types are 1 page view, 2 add to cart, 3 purchase, 4 ad impression and
 5 ad click. A visit purchases when any of its events is a purchase, at any
 position, and a cart add counts as bought when its visit purchases.
 
-Plan shape: the deduplication shuffles events on (visit, sequence number),
-which spreads even a visit with a huge number of events over many tasks.
-Every later step aggregates with map-side partial aggregation (per visit,
-per visit and page, per page) before its shuffle, so the only full-size
-shuffle is the deduplication itself. Lookup tables (pages, campaigns) are
-broadcast after their size is checked.
+Plan shape: counts need the deduplication, which shuffles events on
+(visit, sequence number) and so spreads even a visit with a huge number of
+events over many tasks. Flags and minimums per visit (purchased, viewed
+checkout, start) do not change under copies and skip it. Every later step
+aggregates with map-side partial aggregation (per visit, per visit and page,
+per page) before its shuffle, so the only full-size shuffle is the
+deduplication itself. Lookup tables (pages, campaigns) are broadcast after
+their size is checked.
 """
 
 from __future__ import annotations
@@ -51,12 +53,17 @@ def distinct_users(users: DataFrame) -> DataFrame:
     return users.dropDuplicates(["cookie_id"])
 
 
-def visit_flags(events: DataFrame) -> DataFrame:
-    """Per visit: its start, and whether it purchased and viewed checkout."""
-    return distinct_events(events).groupBy("visit_id").agg(
+def visit_flags(events: DataFrame, checkout_page: int = CHECKOUT_PAGE) -> DataFrame:
+    """Per visit: its start, and whether it purchased and viewed checkout.
+
+    Minimums and "any" flags do not change when an event is stored twice, so
+    these read the raw events: one partially aggregated shuffle per visit,
+    without the deduplication shuffle of every event.
+    """
+    return events.groupBy("visit_id").agg(
         F.min("event_time").alias("visit_start_time"),
         F.bool_or(_is(PURCHASE)).alias("purchased"),
-        F.bool_or(_is(PAGE_VIEW) & (F.col("page_id") == CHECKOUT_PAGE)).alias("checkout"),
+        F.bool_or(_is(PAGE_VIEW) & (F.col("page_id") == checkout_page)).alias("checkout"),
     )
 
 
@@ -75,8 +82,8 @@ def cookies_per_user(users: DataFrame) -> DataFrame:
 
 def monthly_visits(events: DataFrame) -> DataFrame:
     """Visits per calendar month of their first event: ``month``, ``visits``."""
-    starts = distinct_events(events).groupBy("visit_id").agg(F.min("event_time").alias("start"))
-    return starts.groupBy(F.trunc(F.to_date("start"), "month").alias("month")).agg(
+    starts = visit_flags(events)
+    return starts.groupBy(F.trunc(F.to_date("visit_start_time"), "month").alias("month")).agg(
         F.count("*").alias("visits")
     )
 
@@ -106,11 +113,7 @@ def checkout_abandonment(events: DataFrame, checkout_page: int = CHECKOUT_PAGE)
 
     Column ``percentage_checkout_without_purchase``, 2 dp.
     """
-    flags = distinct_events(events).groupBy("visit_id").agg(
-        F.bool_or(_is(PURCHASE)).alias("purchased"),
-        F.bool_or(_is(PAGE_VIEW) & (F.col("page_id") == checkout_page)).alias("checkout"),
-    )
-    checkout = flags.filter("checkout")
+    checkout = visit_flags(events, checkout_page).filter("checkout")
     return checkout.agg(
         percent(F.count_if(~F.col("purchased")), F.count("*")).alias(
             "percentage_checkout_without_purchase"
@@ -154,7 +157,7 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     is computed over all of a visit's events before any page is dropped.
     """
     ev = distinct_events(events).select("visit_id", "page_id", "event_type")
-    bought = ev.groupBy("visit_id").agg(F.bool_or(_is(PURCHASE)).alias("purchased"))
+    bought = events.groupBy("visit_id").agg(F.bool_or(_is(PURCHASE)).alias("purchased"))
     carts = ev.filter(_is(CART_ADD)).groupBy("visit_id", "page_id").agg(F.count("*").alias("n"))
     cart_split = (
         carts.join(bought, "visit_id")
