@@ -40,29 +40,28 @@ def range_join(
     hi: str,
     how: str = "inner",
     bucket: str = "day",
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Pair each point with every interval whose closed range ``[lo, hi]`` holds it.
 
     A small interval table is broadcast, giving a nested-loop join that costs
     points x intervals but no shuffle. A large one is exploded into one row
-    per ``bucket`` (day) it touches and equi-joined on the bucket, then
-    filtered on the exact bounds, so the cost grows with the overlap only.
-    ``how`` is ``inner`` or ``left`` (points matching nothing kept once).
+    per ``bucket`` (day) it touches and equi-joined on the bucket with the
+    exact bounds as a join condition, so the cost grows with the overlap
+    only. ``how`` is ``inner`` or ``left`` (points matching nothing kept once,
+    with NULL interval columns).
     """
-    iv, small = broadcast_if_small(intervals)
+    iv, small = broadcast_if_small(intervals, broadcast_limit)
     cond = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
     if small:
         return points.join(iv, cond, how)
-    unit_lo = F.date_trunc(bucket, F.col(lo))
-    unit_hi = F.date_trunc(bucket, F.col(hi))
     step = F.expr(f"interval 1 {bucket}")
     exploded = intervals.withColumn(
-        "_bucket", F.explode(F.sequence(unit_lo, unit_hi, step))
+        "_ibucket", F.explode(F.sequence(F.date_trunc(bucket, F.col(lo)), F.date_trunc(bucket, F.col(hi)), step))
     )
-    keyed = points.withColumn("_bucket", F.date_trunc(bucket, F.col(point)))
-    return keyed.join(exploded, ["_bucket"], "left" if how == "left" else "inner").filter(
-        F.col(lo).isNull() | cond if how == "left" else cond
-    ).drop("_bucket")
+    keyed = points.withColumn("_pbucket", F.date_trunc(bucket, F.col(point)))
+    joined = keyed.join(exploded, (F.col("_pbucket") == F.col("_ibucket")) & cond, how)
+    return joined.drop("_pbucket", "_ibucket")
 
 
 def asof_forward(
