@@ -100,23 +100,23 @@ def plan_starts_since(subs: DataFrame, since: str = "2021-01-01") -> DataFrame:
 def trial_churn(subs: DataFrame, days: int = 7) -> DataFrame:
     """Customers churning within ``days`` of a trial start, and their share (whole %).
 
-    For each churn row the latest trial start on or before it is carried
-    forward in date order; a churn within ``days`` of some trial start is
-    within ``days`` of that latest one.
+    Each churn row is expanded to the ``days + 1`` dates a matching trial
+    could start on and semi-joined with the trial starts on (customer, date).
+    The join is keyed on the date too, so a customer with very many rows is
+    spread over many tasks, and no pairs of a customer's rows are formed.
     """
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy(F.unix_date("start_date"))
-        .rangeBetween(Window.unboundedPreceding, 0)
-    )
-    s = distinct_changes(subs).withColumn(
-        "_trial", F.max(F.when(F.col("plan_id") == TRIAL, F.col("start_date"))).over(w)
+    s = distinct_changes(subs)
+    trials = s.filter(F.col("plan_id") == TRIAL).select("customer_id", F.col("start_date").alias("_d"))
+    churns = s.filter(F.col("plan_id") == CHURN).select(
+        "customer_id",
+        F.explode(F.sequence(F.date_sub("start_date", days), F.col("start_date"))).alias("_d"),
     )
-    early = (F.col("plan_id") == CHURN) & (F.datediff("start_date", "_trial") <= days)
-    per_customer = s.groupBy("customer_id").agg(F.bool_or(F.coalesce(early, F.lit(False))).alias("c"))
-    return per_customer.agg(
-        F.count_if("c").alias("churned_customers"),
-        percent(F.count_if("c"), F.count("*"), scale=0, precision=3).alias("percentage_churned"),
+    churned = churns.join(trials, ["customer_id", "_d"], "left_semi").select("customer_id").distinct()
+    customers = s.agg(F.count_distinct("customer_id").alias("_all"))
+    counted = churned.agg(F.count("*").alias("churned_customers"))
+    return counted.crossJoin(customers).select(
+        "churned_customers",
+        percent(F.col("churned_customers"), F.col("_all"), scale=0, precision=3).alias("percentage_churned"),
     )
 
 
