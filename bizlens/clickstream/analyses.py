@@ -92,8 +92,7 @@ def events_by_type(events: DataFrame) -> DataFrame:
     """Events per named type: ``event_name``, ``number_events``."""
     names = F.create_map(*[x for k, v in EVENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
     counts = (
-        distinct_events(events)
-        .filter(F.col("event_type").isin(list(EVENT_NAMES)))
+        distinct_events(events.filter(F.col("event_type").isin(list(EVENT_NAMES))))
         .groupBy("event_type")
         .agg(F.count("*").alias("number_events"))
     )
@@ -123,7 +122,8 @@ def checkout_abandonment(events: DataFrame, checkout_page: int = CHECKOUT_PAGE)
 
 def page_counts(events: DataFrame) -> DataFrame:
     """Per page: ``views`` and ``cart_adds`` of the distinct events."""
-    return distinct_events(events).groupBy("page_id").agg(
+    wanted = events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
+    return distinct_events(wanted).groupBy("page_id").agg(
         F.count_if(_is(PAGE_VIEW)).alias("views"),
         F.count_if(_is(CART_ADD)).alias("cart_adds"),
     )
@@ -156,22 +156,30 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     ``purchases``; every product page appears, zeros allowed. The visit flag
     is computed over all of a visit's events before any page is dropped.
     """
-    ev = distinct_events(events).select("visit_id", "page_id", "event_type")
+    products, _ = broadcast_if_small(
+        pages.filter(F.col("product_id").isNotNull()).select("page_id", "page_name")
+    )
+    # copies are identical rows, so filtering before the deduplication keeps
+    # exactly the same events and shrinks its shuffle to product views and cart adds
+    wanted = events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD)).join(
+        products.select("page_id"), "page_id", "left_semi"
+    )
+    ev = distinct_events(wanted).select("visit_id", "page_id", "event_type")
     bought = events.groupBy("visit_id").agg(F.bool_or(_is(PURCHASE)).alias("purchased"))
-    carts = ev.filter(_is(CART_ADD)).groupBy("visit_id", "page_id").agg(F.count("*").alias("n"))
-    cart_split = (
-        carts.join(bought, "visit_id")
+    per_visit_page = (
+        ev.groupBy("visit_id", "page_id")
+        .agg(F.count_if(_is(PAGE_VIEW)).alias("v"), F.count_if(_is(CART_ADD)).alias("n"))
+    )
+    per_page = (
+        per_visit_page.join(bought, "visit_id", "left")
         .groupBy("page_id")
         .agg(
+            F.sum("v").alias("views"),
             F.sum("n").alias("carted"),
             F.sum(F.when(F.col("purchased"), F.col("n")).otherwise(0)).alias("purchases"),
         )
     )
-    views = ev.filter(_is(PAGE_VIEW)).groupBy("page_id").agg(F.count("*").alias("views"))
-    products, _ = broadcast_if_small(
-        pages.filter(F.col("product_id").isNotNull()).select("page_id", "page_name")
-    )
-    out = products.join(views, "page_id", "left").join(cart_split, "page_id", "left")
+    out = products.join(per_page, "page_id", "left")
     zero = F.lit(0).cast("bigint")
     carted = F.coalesce(F.col("carted"), zero).cast("bigint")
     purchases = F.coalesce(F.col("purchases"), zero).cast("bigint")
