@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import checkpoint_root
+
 # Sketch accuracy: the rank error is at most n / ACCURACY.
 DEFAULT_ACCURACY = 10_000
 
@@ -54,9 +56,15 @@ def bucketed_discrete_percentiles(
     find the range that holds each percentile's rank, and only that range's
     distinct values, at most its width, are ranked exactly. No task ever
     holds more than ``buckets`` range totals or one range's values.
+
+    The counts per distinct value are checkpointed (eagerly) to the
+    session's shared checkpoint folder, since three steps read them.
     """
     units = df.select((F.col(c) * F.lit(10**scale)).cast("long").alias("u")).filter(F.col("u").isNotNull())
-    per_value = units.groupBy("u").agg(F.count("*").alias("n"))
+    # the counts feed three steps; a reliable checkpoint in the shared folder
+    # computes the input once and cuts the lineage for all of them
+    checkpoint_root(df.sparkSession)
+    per_value = units.groupBy("u").agg(F.count("*").alias("n")).checkpoint(eager=True)
     stats = per_value.agg(F.min("u").alias("_lo"), F.max("u").alias("_hi"), F.sum("n").alias("_total"))
     width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(buckets)).cast("long"))
     stats = stats.withColumn("_width", width)
