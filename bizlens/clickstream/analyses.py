@@ -19,8 +19,10 @@ events over many tasks. Flags and minimums per visit (purchased, viewed
 checkout, start) do not change under copies and skip it. Every later step
 aggregates with map-side partial aggregation (per visit, per visit and page,
 per page) before its shuffle, so the only full-size shuffle is the
-deduplication itself. Lookup tables (pages, campaigns) are broadcast after
-their size is checked.
+deduplication itself. The page lookup is joined plainly: the planner
+broadcasts it from its measured size (and adaptive execution does so at run
+time); the campaign range join counts its interval table before
+broadcasting it.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import percent, round_mean
-from bizlens.operators.joins import broadcast_if_small, range_join
+from bizlens.operators.joins import range_join
 from bizlens.operators.select import top_k
 
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
@@ -131,7 +133,7 @@ def page_counts(events: DataFrame) -> DataFrame:
 
 def top_viewed_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most viewed pages of the hierarchy: ``page_name``, ``views``."""
-    lookup, _ = broadcast_if_small(pages.select("page_id", "page_name"))
+    lookup = pages.select("page_id", "page_name")
     views = page_counts(events).join(lookup, "page_id")
     best = top_k(views, [F.col("views").desc(), F.col("page_id").asc()], k)
     return best.select("page_name", "views")
@@ -139,9 +141,7 @@ def top_viewed_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFra
 
 def category_activity(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Views and cart adds per product category, zeros kept."""
-    lookup, _ = broadcast_if_small(
-        pages.filter(F.col("product_category").isNotNull()).select("page_id", "product_category")
-    )
+    lookup = pages.filter(F.col("product_category").isNotNull()).select("page_id", "product_category")
     counts = lookup.join(page_counts(events), "page_id", "left")
     return counts.groupBy("product_category").agg(
         F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"),
@@ -156,9 +156,7 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     ``purchases``; every product page appears, zeros allowed. The visit flag
     is computed over all of a visit's events before any page is dropped.
     """
-    products, _ = broadcast_if_small(
-        pages.filter(F.col("product_id").isNotNull()).select("page_id", "page_name")
-    )
+    products = pages.filter(F.col("product_id").isNotNull()).select("page_id", "page_name")
     # copies are identical rows, so filtering before the deduplication keeps
     # exactly the same events and shrinks its shuffle to product views and cart adds
     wanted = events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD)).join(
@@ -195,11 +193,9 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
 
 def category_funnel(funnel: DataFrame, pages: DataFrame) -> DataFrame:
     """The product funnel summed per product category (joined on page name)."""
-    lookup, _ = broadcast_if_small(
-        pages.filter(F.col("product_category").isNotNull()).select(
+    lookup = pages.filter(F.col("product_category").isNotNull()).select(
             F.col("page_name").alias("product"), "product_category"
         )
-    )
     return (
         funnel.join(lookup, "product")
         .groupBy("product_category")
@@ -271,7 +267,7 @@ def visit_rollup(events: DataFrame, pages: DataFrame) -> DataFrame:
     ``cart_products`` joins the page names of the cart adds in sequence
     order, NULL without cart adds.
     """
-    names, _ = broadcast_if_small(pages.select("page_id", "page_name"))
+    names = pages.select("page_id", "page_name")
     ev = distinct_events(events).join(names, "page_id", "left")
     cart_name = F.when(_is(CART_ADD), F.col("page_name"))
     return ev.groupBy("visit_id").agg(

@@ -11,7 +11,9 @@ Inputs are the cleaned tables (see :func:`clean_customer_orders` and
 * ``recipes``: ``pizza_id``, ``pizza_name`` and the standard ``toppings``
   as a text list of ids; ``toppings``: ``topping_id``, ``topping_name``.
 
-Plan shape: items are first reduced per order (item count, customer, time,
+Lookups (recipes, toppings) are joined plainly and broadcast by the planner
+from their measured size; the one folded into a broadcast map is counted
+first. Plan shape: items are first reduced per order (item count, customer, time,
 change counts) with partial aggregation, so the join with the order table
 moves one row per order instead of one per item. Topping lists are handled
 inside each row with higher-order array functions through a broadcast
@@ -118,7 +120,7 @@ def runner_deliveries(orders: DataFrame) -> DataFrame:
 def delivered_by_pizza(items: DataFrame, orders: DataFrame, recipes: DataFrame) -> DataFrame:
     """Delivered items per pizza: ``pizza_name``, ``delivered``."""
     counts = delivered_items(items, orders).groupBy("pizza_id").agg(F.count("*").alias("delivered"))
-    names, _ = broadcast_if_small(recipes.select("pizza_id", "pizza_name"))
+    names = recipes.select("pizza_id", "pizza_name")
     return counts.join(names, "pizza_id").select("pizza_name", "delivered")
 
 
@@ -276,7 +278,7 @@ def common_toppings(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
         .crossJoin(F.broadcast(n_recipes))
         .filter(F.col("_k") == F.col("_n"))
     )
-    names, _ = broadcast_if_small(toppings)
+    names = toppings
     return shared.join(names, "topping_id").select("topping_id", "topping_name")
 
 
@@ -298,13 +300,13 @@ def top_topping_changes(items: DataFrame, toppings: DataFrame) -> DataFrame:
 
     both = counts("extras", "extra").unionByName(counts("exclusions", "exclusion"))
     best = top_with_ties(both, "requests", by=["change"])
-    names, _ = broadcast_if_small(toppings)
+    names = toppings
     return best.join(names, "topping_id", "left").select("change", "topping_name", "requests")
 
 
 def _with_names(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     names = lookup_map(toppings, "topping_id", "topping_name", "_names")
-    recipe, _ = broadcast_if_small(recipe_toppings(recipes))
+    recipe = recipe_toppings(recipes)
     return with_lookup(items.join(recipe, "pizza_id", "left"), names)
 
 
@@ -358,7 +360,7 @@ def ingredient_usage(items: DataFrame, orders: DataFrame, recipes: DataFrame, to
         .groupBy("pizza_id", "exclusions", "extras")
         .agg(F.count("*").alias("w"))
     )
-    recipe, _ = broadcast_if_small(recipe_toppings(recipes).select("pizza_id", "recipe"))
+    recipe = recipe_toppings(recipes).select("pizza_id", "recipe")
     used = variants.join(recipe, "pizza_id", "left").select(
         F.explode(kept_toppings(F.array_distinct("recipe"), F.col("extras"), F.col("exclusions"))).alias(
             "topping_id"
@@ -366,7 +368,7 @@ def ingredient_usage(items: DataFrame, orders: DataFrame, recipes: DataFrame, to
         "w",
     )
     totals = used.groupBy("topping_id").agg(F.sum("w").cast("bigint").alias("quantity_delivered"))
-    names, _ = broadcast_if_small(toppings)
+    names = toppings
     return totals.filter(F.col("quantity_delivered") > 0).join(names, "topping_id").select(
         "topping_name", "quantity_delivered"
     )
