@@ -24,7 +24,12 @@ from bizlens.session import checkpoint_root
 
 
 class ChangeLog:
-    """Per-batch folders of updated keys under ``<root>/streams/<name>``."""
+    """Per-batch folders of updated keys under ``<root>/streams/<name>-<source tag>``.
+
+    ``name`` identifies the aggregate and its row layout; give a changed
+    layout a new name, since a checkpoint only resumes the query it was
+    written by.
+    """
 
     def __init__(self, spark: SparkSession, name: str, source: str, root: str | None = None):
         tag = hashlib.sha1(source.encode()).hexdigest()[:12]

@@ -69,7 +69,7 @@ def closing_balance_stream(
 
 
 VISIT_STATE = (
-    "visit_id string, cookie_id string, visit_start_time timestamp_ntz, page_views bigint, "
+    "visit_id string, _day timestamp, cookie_id string, visit_start_time timestamp_ntz, page_views bigint, "
     "cart_adds bigint, purchase int, impression bigint, click bigint, "
     "cart array<struct<sequence_number:int,page_id:int>>"
 )
@@ -79,15 +79,19 @@ def visit_summary_stream(spark: SparkSession, tables_dir: str, lateness: str = E
     """Per-visit summary kept current while clickstream events arrive.
 
     Repeated events (same visit and sequence number) are dropped within the
-    watermark; each visit's counts, start and cart (as sequence-numbered page
-    ids) live in the state store. Owners, campaigns and page names are static
-    lookups attached when the current table is read.
+    watermark. The state store holds partial summaries per visit and event
+    day (counts, earliest event, purchase flag, cart adds with their
+    sequence numbers); a day's state is evicted once the watermark has passed
+    it, so the state stays bounded however many visits the stream has seen.
+    Reading the current table merges a visit's days, which is exact because
+    every part is a sum, a minimum, a maximum or a list. Owners, campaigns
+    and page names are static lookups attached when the table is read.
     """
     events = stream_table(spark, tables_dir, "web_events")
     timed = events.withColumn("_et", F.col("event_time").cast("timestamp")).withWatermark("_et", lateness)
     unique = timed.dropDuplicatesWithinWatermark(["visit_id", "sequence_number"])
     t = F.col("event_type")
-    per_visit = unique.groupBy("visit_id").agg(
+    per_day = unique.groupBy("visit_id", F.window("_et", "1 day").alias("_w")).agg(
         F.min("cookie_id").alias("cookie_id"),
         F.min("event_time").alias("visit_start_time"),
         F.count_if(t == click.PAGE_VIEW).alias("page_views"),
@@ -97,9 +101,16 @@ def visit_summary_stream(spark: SparkSession, tables_dir: str, lateness: str = E
         F.count_if(t == click.CLICK).alias("click"),
         F.collect_list(F.when(t == click.CART_ADD, F.struct("sequence_number", "page_id"))).alias("cart"),
     )
-    log = ChangeLog(spark, "visits", source_path(tables_dir, "web_events"))
-    log.run(per_visit, "visit_summary_stream")
-    visits = log.current(["visit_id"], VISIT_STATE)
+    log = ChangeLog(spark, "visits_by_day", source_path(tables_dir, "web_events"))
+    log.run(per_day.withColumn("_day", F.col("_w.start")).drop("_w"), "visit_summary_stream")
+    parts = log.current(["visit_id", "_day"], VISIT_STATE)
+    visits = parts.groupBy("visit_id").agg(
+        F.min("cookie_id").alias("cookie_id"),
+        F.min("visit_start_time").alias("visit_start_time"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("page_views", "cart_adds", "impression", "click")],
+        F.max("purchase").alias("purchase"),
+        F.flatten(F.collect_list("cart")).alias("cart"),
+    )
 
     pages = read_table(spark, tables_dir, "page_hierarchy")
     names = lookup_map(pages, "page_id", "page_name", "_names")
