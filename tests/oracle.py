@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with expected SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ import bizlens
 PACKAGE_DIR = os.path.dirname(bizlens.__file__)
 
 
-def reference_queries(domain: str) -> dict[str, str]:
+def expected_sql(domain: str) -> dict[str, str]:
     """``{query name: SQL}`` of the ``.sql`` files beside a domain's jobs."""
     out = {}
     for path in sorted(glob.glob(os.path.join(PACKAGE_DIR, domain, "sql", "*.sql"))):

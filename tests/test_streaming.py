@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bizlens.streaming import jobs
-from tests.oracle import assert_same, reference_queries
+from tests.oracle import assert_same, expected_sql
 
 STATIC = ["web_users", "page_hierarchy", "campaign_identifier", "runner_orders", "pizza_recipes", "pizza_toppings"]
 
@@ -47,6 +47,6 @@ def test_stream_resumes_and_ends_equal_to_batch(spark, tables_dir, job, table, d
     assert first.count() > 0
     _drop(root, table, slices, 3, 6)
     final = run(spark, root)
-    assert_same(final, reference_queries(domain)[batch], tables_dir)
+    assert_same(final, expected_sql(domain)[batch], tables_dir)
     again = run(spark, root)
-    assert_same(again, reference_queries(domain)[batch], tables_dir)
+    assert_same(again, expected_sql(domain)[batch], tables_dir)
