@@ -395,3 +395,26 @@ def click_uplift(visits: DataFrame) -> DataFrame:
         F.sum("purchase").cast("bigint").alias("purchases"),
         percent(F.sum("purchase"), F.count("*")).alias("purchase_rate"),
     )
+
+
+def cookie_start_months(users: DataFrame) -> DataFrame:
+    """New cookies per calendar month of their first sighting: ``month``, ``cookies``."""
+    first_seen = distinct_users(users).select(F.trunc(F.to_date("start_date"), "month").alias("month"))
+    return first_seen.groupBy("month").agg(F.count("*").alias("cookies"))
+
+
+def abandonment_leader(funnel: DataFrame) -> DataFrame:
+    """The product whose cart adds are most often abandoned, relative to its cart adds.
+
+    Products without cart adds are left out; ties go to the lower page id.
+    ``abandon_percentage`` is 100 * abandoned / carted, 2 dp.
+    """
+    carted = funnel.filter(F.col("carted") > 0)
+    ratio = F.col("abandoned").cast("double") / F.col("carted")
+    best = carted.agg(
+        F.min_by(F.struct("product", "abandoned", "carted"), F.struct(-ratio, F.col("page_id"))).alias("b")
+    )
+    return best.filter(F.col("b").isNotNull()).select(
+        F.col("b.product").alias("product"),
+        percent(F.col("b.abandoned"), F.col("b.carted")).alias("abandon_percentage"),
+    )

@@ -117,3 +117,11 @@ def exposure_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.click_uplift(_visits(spark, tables_dir))
+
+
+def cookie_start_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.cookie_start_months(_users(spark, tables_dir))
+
+
+def abandonment_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.abandonment_leader(_funnel(spark, tables_dir))

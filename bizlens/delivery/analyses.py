@@ -458,3 +458,10 @@ def delivery_report(ratings: DataFrame, items: DataFrame, orders: DataFrame) ->
 def hour_of_day_order_volume(items: DataFrame) -> DataFrame:
     """Items per hour of the day (0 to 23), all days pooled."""
     return items.groupBy(F.hour("order_time").alias("hour_of_day")).agg(F.count("*").alias("pizzas_ordered"))
+
+
+def monday_week_signups(runners: DataFrame) -> DataFrame:
+    """Runner registrations per Monday-aligned week: ``week_start`` (a Monday), ``runners``."""
+    return runners.groupBy(F.trunc("registration_date", "week").alias("week_start")).agg(
+        F.count("*").alias("runners")
+    )
