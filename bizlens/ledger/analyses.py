@@ -17,12 +17,13 @@ see at most one row per customer and month, never the raw transactions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import OPEN_END, month_start
 from bizlens.functions.numeric import round_mean
 from bizlens.operators.percentiles import approx_percentiles, exact_percentiles
+from bizlens.operators.windows import previous_value, running_sum
 
 DEPOSIT, PURCHASE, WITHDRAWAL = "deposit", "purchase", "withdrawal"
 
@@ -131,7 +132,7 @@ def monthly_net(txns: DataFrame) -> DataFrame:
 def monthly_closing_balance(txns: DataFrame) -> DataFrame:
     """Net per active month plus the net of the customer's previous active month."""
     net = monthly_net(txns)
-    prev = F.lag("net_deposits").over(Window.partitionBy("customer_id").orderBy("txn_month"))
+    prev = previous_value("net_deposits", ["customer_id"], [F.col("txn_month")])
     return net.select(
         "customer_id",
         "txn_month",
@@ -156,14 +157,9 @@ def running_balance(txns: DataFrame) -> DataFrame:
     filled = spine.join(net, ["customer_id", "txn_month"], "left").withColumn(
         "net_change", F.coalesce(F.col("net_deposits"), F.lit(0).cast("bigint"))
     )
-    w = (
-        Window.partitionBy("customer_id")
-        .orderBy("txn_month")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
     return filled.select(
         "customer_id",
         F.last_day("txn_month").alias("month_end"),
         "net_change",
-        F.sum("net_change").over(w).alias("balance"),
+        running_sum("net_change", ["customer_id"], [F.col("txn_month")]).alias("balance"),
     )

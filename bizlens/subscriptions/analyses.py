@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.dates import month_start
 from bizlens.functions.numeric import percent, round_ratio
+from bizlens.operators.joins import with_total
 
 TRIAL, BASIC, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 
@@ -114,7 +115,7 @@ def trial_churn(subs: DataFrame, days: int = 7) -> DataFrame:
     churned = churns.join(trials, ["customer_id", "_d"], "left_semi").select("customer_id").distinct()
     customers = s.agg(F.count_distinct("customer_id").alias("_all"))
     counted = churned.agg(F.count("*").alias("churned_customers"))
-    return counted.crossJoin(customers).select(
+    return with_total(counted, customers).select(
         "churned_customers",
         percent(F.col("churned_customers"), F.col("_all"), scale=0, precision=3).alias("percentage_churned"),
     )
@@ -130,7 +131,7 @@ def post_trial_plans(subs: DataFrame) -> DataFrame:
     total = s.agg(F.count_distinct("customer_id").alias("_all"))
     second = s.filter((F.col("_rn") == 2) & F.col("plan_id").isin(BASIC, PRO_MONTHLY, PRO_ANNUAL))
     counts = second.groupBy("plan_id").agg(F.count("*").alias("customer_number"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return with_total(counts, total).select(
         plan_name().alias("plan_name"),
         "customer_number",
         percent(F.col("customer_number"), F.col("_all"), scale=1, precision=4).alias(
@@ -154,7 +155,7 @@ def plan_snapshot(spark: SparkSession, subs: DataFrame, as_of: str = "2020-12-31
         "plan_name", F.coalesce(F.col("customer_count"), F.lit(0).cast("bigint")).alias("customer_count")
     )
     total = counts.agg(F.coalesce(F.sum("customer_count"), F.lit(0)).alias("_all"))
-    return filled.crossJoin(F.broadcast(total)).select(
+    return with_total(filled, total).select(
         "plan_name",
         "customer_count",
         percent(F.col("customer_count"), F.col("_all")).alias("customer_percentage"),

@@ -128,3 +128,16 @@ def test_range_join_bucketed_path_equals_broadcast_path(spark):
         )
         assert small == large, how
     assert small == [(1, "a"), (1, "b"), (2, "b"), (3, None), (4, None)]
+
+
+def test_first_per_key_matches_pick_per_key(spark):
+    from pyspark.sql import functions as F
+
+    from bizlens.operators.select import first_per_key, pick_per_key
+
+    # made-up sales with a tie on date broken by product id
+    rows = [(1, D(2020, 1, 2), 7), (1, D(2020, 1, 1), 9), (1, D(2020, 1, 1), 3), (2, D(2020, 5, 5), 1)]
+    df = spark.createDataFrame(rows, "c int, d date, p int")
+    by_window = first_per_key(df, ["c"], [F.col("d"), F.col("p")]).select("c", "p")
+    by_agg = pick_per_key(df, ["c"], [F.col("d"), F.col("p")], ["p"])
+    assert sorted(tuple(r) for r in by_window.collect()) == sorted(tuple(r) for r in by_agg.collect()) == [(1, 3), (2, 1)]

@@ -32,3 +32,13 @@ def test_empty_input_gives_nulls(spark):
     df = spark.createDataFrame([], "v decimal(28,2)")
     got = {r.p: r.value for r in bucketed_discrete_percentiles(df, "v", [0.5]).collect()}
     assert got == {0.5: None}
+
+
+def test_aggregate_form_agrees_on_small_groups(spark):
+    from bizlens.operators.percentiles import discrete_percentile
+
+    # made-up basket values in two groups, with ties
+    rows = [("a", Decimal(v)) for v in ("1.10", "2.20", "2.20", "9.99")] + [("b", Decimal("5.00"))]
+    df = spark.createDataFrame(rows, "g string, v decimal(28,2)")
+    got = {r.g: r.p for r in df.groupBy("g").agg(discrete_percentile("v", 0.5).cast("decimal(28,2)").alias("p")).collect()}
+    assert got == {"a": Decimal("2.20"), "b": Decimal("5.00")}
