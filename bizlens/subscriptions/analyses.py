@@ -7,10 +7,10 @@ id. Plans are 0 trial, 1 basic monthly, 2 pro monthly, 3 pro annual and
 4 churn.
 
 Per-customer questions are answered with aggregates wherever the question
-allows (``max_by``, conditional ``min``), which combine partially on each
-map task. Where order between a customer's rows matters (the next plan, the
-payment schedule) the rows are windowed by customer; all such windows share
-one partitioning, so the table is shuffled once.
+allows (``max_by``, conditional ``min``, the second-smallest key), which
+combine partially on each map task. Only the payment schedule, where each
+plan ends where the next begins, windows a customer's rows; its windows
+share one partitioning, so the table is shuffled once.
 """
 
 from __future__ import annotations
@@ -126,11 +126,28 @@ def _ordered(subs: DataFrame):
 
 
 def post_trial_plans(subs: DataFrame) -> DataFrame:
-    """Distribution of each customer's second plan; churn hidden but counted in the total."""
-    s = distinct_changes(subs).withColumn("_rn", F.row_number().over(_ordered(subs)))
+    """Distribution of each customer's second plan; churn hidden but counted in the total.
+
+    The second row is found with two aggregates instead of a window: the
+    customer's first (start date, plan) key, then the smallest key after it.
+    Both combine partially on each map task, so a customer with very many
+    rows is never sorted in one task.
+    """
+    s = distinct_changes(subs).withColumn("_k", F.struct("start_date", "plan_id"))
+    first = s.groupBy("customer_id").agg(F.min("_k").alias("_k1"))
+    second = (
+        s.join(first, "customer_id")
+        .filter(F.col("_k") > F.col("_k1"))
+        .groupBy("customer_id")
+        .agg(F.min("_k").alias("_k2"))
+        .select(F.col("_k2.plan_id").alias("plan_id"))
+    )
     total = s.agg(F.count_distinct("customer_id").alias("_all"))
-    second = s.filter((F.col("_rn") == 2) & F.col("plan_id").isin(BASIC, PRO_MONTHLY, PRO_ANNUAL))
-    counts = second.groupBy("plan_id").agg(F.count("*").alias("customer_number"))
+    counts = (
+        second.filter(F.col("plan_id").isin(BASIC, PRO_MONTHLY, PRO_ANNUAL))
+        .groupBy("plan_id")
+        .agg(F.count("*").alias("customer_number"))
+    )
     return with_total(counts, total).select(
         plan_name().alias("plan_name"),
         "customer_number",

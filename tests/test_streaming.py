@@ -38,8 +38,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,table,domain,batch", CASES, ids=[c[0] for c in CASES])
-def test_stream_resumes_and_ends_equal_to_batch(spark, tables_dir, job, table, domain, batch):
+def test_stream_resumes_and_ends_equal_to_batch(spark, data_root, folder, job, table, domain, batch):
+    tables_dir = os.path.join(data_root, folder)
     root, slices = _land(tables_dir, table, 6)
     run = getattr(jobs, job)
     _drop(root, table, slices, 0, 3)
