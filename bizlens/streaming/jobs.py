@@ -19,12 +19,18 @@ from bizlens.sources.tables import read_table
 from bizlens.streaming.changelog import ChangeLog
 from bizlens.streaming.sources import source_path, stream_table
 
-# How late an event may arrive, measured against the latest event time seen.
+# Lateness bounds that make the state evictable, for input known to arrive
+# at most this late: events against the latest event time seen, transactions
+# from their month to the latest month seen. The jobs default to no bound,
+# which counts every row however late it arrives.
 EVENT_LATENESS = "4 days"
-# How late a transaction may arrive, measured from its month to the latest month seen.
 TXN_MONTH_LATENESS = "62 days"
 
 
+def _mode(lateness: str | None) -> str:
+    return "all" if lateness is None else lateness.replace(" ", "")
+
+
 def hourly_order_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items per calendar hour, counted as ``customer_orders`` rows arrive."""
     items = stream_table(spark, tables_dir, "customer_orders")
@@ -35,13 +41,14 @@ def hourly_order_volume_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return log.current(["hour"], "hour timestamp_ntz, pizzas_ordered bigint")
 
 
-def closing_balance_stream(
-    spark: SparkSession, tables_dir: str, lateness: str = TXN_MONTH_LATENESS
-) -> DataFrame:
+def closing_balance_stream(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
     """Monthly net deposits and closing figures per customer, kept current as transactions arrive.
 
-    The state holds one sum per customer and month; a month's state is
-    dropped once the watermark has passed it by ``lateness``.
+    The state holds one sum per customer and month. By default every
+    transaction counts however late it arrives, so month state is kept. Given
+    ``lateness`` (for example ``TXN_MONTH_LATENESS``), a month's state is
+    evicted once the watermark has passed it by that much, and rows arriving
+    later than that are dropped.
     """
     txns = stream_table(spark, tables_dir, "customer_transactions")
     signed = txns.select(
@@ -49,11 +56,11 @@ def closing_balance_stream(
         F.trunc("txn_date", "month").alias("txn_month"),
         signed_amount().alias("amt"),
     ).filter(F.col("amt").isNotNull())
-    timed = signed.withColumn("_month_ts", F.col("txn_month").cast("timestamp")).withWatermark(
-        "_month_ts", lateness
-    )
+    timed = signed.withColumn("_month_ts", F.col("txn_month").cast("timestamp"))
+    if lateness is not None:
+        timed = timed.withWatermark("_month_ts", lateness)
     sums = timed.groupBy("customer_id", "_month_ts", "txn_month").agg(F.sum("amt").alias("net_deposits"))
-    log = ChangeLog(spark, "monthly_net", source_path(tables_dir, "customer_transactions"))
+    log = ChangeLog(spark, f"monthly_net-{_mode(lateness)}", source_path(tables_dir, "customer_transactions"))
     log.run(sums.drop("_month_ts"), "closing_balance_stream")
     net = log.current(
         ["customer_id", "txn_month"],
@@ -75,21 +82,27 @@ VISIT_STATE = (
 )
 
 
-def visit_summary_stream(spark: SparkSession, tables_dir: str, lateness: str = EVENT_LATENESS) -> DataFrame:
+def visit_summary_stream(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
     """Per-visit summary kept current while clickstream events arrive.
 
-    Repeated events (same visit and sequence number) are dropped within the
-    watermark. The state store holds partial summaries per visit and event
-    day (counts, earliest event, purchase flag, cart adds with their
-    sequence numbers); a day's state is evicted once the watermark has passed
-    it, so the state stays bounded however many visits the stream has seen.
+    The state store holds partial summaries per visit and event day (counts,
+    earliest event, purchase flag, cart adds with their sequence numbers).
     Reading the current table merges a visit's days, which is exact because
     every part is a sum, a minimum, a maximum or a list. Owners, campaigns
     and page names are static lookups attached when the table is read.
+
+    By default every event counts however late it arrives: repeats (same
+    visit and sequence number) are recognised against every key seen, and no
+    state is evicted. Given ``lateness`` (for example ``EVENT_LATENESS``),
+    repeat keys and day summaries are evicted once the watermark has passed
+    them, which bounds the state, and events arriving later are dropped.
     """
     events = stream_table(spark, tables_dir, "web_events")
-    timed = events.withColumn("_et", F.col("event_time").cast("timestamp")).withWatermark("_et", lateness)
-    unique = timed.dropDuplicatesWithinWatermark(["visit_id", "sequence_number"])
+    timed = events.withColumn("_et", F.col("event_time").cast("timestamp"))
+    if lateness is None:
+        unique = timed.dropDuplicates(["visit_id", "sequence_number"])
+    else:
+        unique = timed.withWatermark("_et", lateness).dropDuplicatesWithinWatermark(["visit_id", "sequence_number"])
     t = F.col("event_type")
     per_day = unique.groupBy("visit_id", F.window("_et", "1 day").alias("_w")).agg(
         F.min("cookie_id").alias("cookie_id"),
@@ -101,7 +114,7 @@ def visit_summary_stream(spark: SparkSession, tables_dir: str, lateness: str = E
         F.count_if(t == click.CLICK).alias("click"),
         F.collect_list(F.when(t == click.CART_ADD, F.struct("sequence_number", "page_id"))).alias("cart"),
     )
-    log = ChangeLog(spark, "visits_by_day", source_path(tables_dir, "web_events"))
+    log = ChangeLog(spark, f"visits_by_day-{_mode(lateness)}", source_path(tables_dir, "web_events"))
     log.run(per_day.withColumn("_day", F.col("_w.start")).drop("_w"), "visit_summary_stream")
     parts = log.current(["visit_id", "_day"], VISIT_STATE)
     visits = parts.groupBy("visit_id").agg(

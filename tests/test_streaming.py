@@ -52,3 +52,11 @@ def test_stream_resumes_and_ends_equal_to_batch(spark, data_root, folder, job, t
     assert_same(final, expected_sql(domain)[batch], tables_dir)
     again = run(spark, root)
     assert_same(again, expected_sql(domain)[batch], tables_dir)
+
+
+def test_bounded_state_mode_counts_rows_within_the_bound(spark, tables_dir):
+    # the sf0.01 events arrive less than three days late, inside the bound
+    root, slices = _land(tables_dir, "web_events", 4)
+    _drop(root, "web_events", slices, 0, 4)
+    out = jobs.visit_summary_stream(spark, root, lateness=jobs.EVENT_LATENESS)
+    assert_same(out, expected_sql("clickstream")["visit_summary"], tables_dir)
