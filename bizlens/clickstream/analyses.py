@@ -45,9 +45,16 @@ def _is(event_type: int):
     return F.col("event_type") == event_type
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Events with copies (same visit and sequence number) kept once."""
-    return events.dropDuplicates(["visit_id", "sequence_number"])
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Events with copies (same visit and sequence number) kept once, with ``columns``.
+
+    Rows equal in visit and sequence number are copies, so distinct rows of
+    (visit, sequence number, columns) are exactly the distinct events. All
+    columns are grouping keys: the deduplication is a hash aggregate (no
+    sort, no per-column ``first``), and only the named columns are read and
+    shuffled.
+    """
+    return events.select("visit_id", "sequence_number", *columns).distinct()
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def events_by_type(events: DataFrame) -> DataFrame:
     """Events per named type: ``event_name``, ``number_events``."""
     names = F.create_map(*[x for k, v in EVENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
     counts = (
-        distinct_events(events.filter(F.col("event_type").isin(list(EVENT_NAMES))))
+        distinct_events(events.filter(F.col("event_type").isin(list(EVENT_NAMES))), "event_type")
         .groupBy("event_type")
         .agg(F.count("*").alias("number_events"))
     )
@@ -125,7 +132,7 @@ def checkout_abandonment(events: DataFrame, checkout_page: int = CHECKOUT_PAGE)
 def page_counts(events: DataFrame) -> DataFrame:
     """Per page: ``views`` and ``cart_adds`` of the distinct events."""
     wanted = events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
-    return distinct_events(wanted).groupBy("page_id").agg(
+    return distinct_events(wanted, "page_id", "event_type").groupBy("page_id").agg(
         F.count_if(_is(PAGE_VIEW)).alias("views"),
         F.count_if(_is(CART_ADD)).alias("cart_adds"),
     )
@@ -162,7 +169,7 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     wanted = events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD)).join(
         products.select("page_id"), "page_id", "left_semi"
     )
-    ev = distinct_events(wanted).select("visit_id", "page_id", "event_type")
+    ev = distinct_events(wanted, "page_id", "event_type")
     bought = events.groupBy("visit_id").agg(F.bool_or(_is(PURCHASE)).alias("purchased"))
     per_visit_page = (
         ev.groupBy("visit_id", "page_id")
@@ -268,7 +275,7 @@ def visit_rollup(events: DataFrame, pages: DataFrame) -> DataFrame:
     order, NULL without cart adds.
     """
     names = pages.select("page_id", "page_name")
-    ev = distinct_events(events).join(names, "page_id", "left")
+    ev = distinct_events(events, "cookie_id", "page_id", "event_type", "event_time").join(names, "page_id", "left")
     cart_name = F.when(_is(CART_ADD), F.col("page_name"))
     return ev.groupBy("visit_id").agg(
         F.min("cookie_id").alias("cookie_id"),
