@@ -42,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
+        return v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
