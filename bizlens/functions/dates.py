@@ -59,3 +59,19 @@ def parse_short_date(c, fmt: str = "d/M/yy") -> Column:
 def period_label(first, last) -> Column:
     """Text ``first - last`` of two dates, for labelled ranges."""
     return F.concat_ws(" - ", _col(first).cast("string"), _col(last).cast("string"))
+
+
+def date_int_key(d, i) -> Column:
+    """A ``long`` that orders like the pair (date, int): day number * 2^32 + (int + 2^31).
+
+    Lets a "first/last by date, then id" pick run as a plain ``min``/``max``
+    over a fixed-width key, which Spark aggregates by hashing rather than
+    sorting. Recover the int with :func:`int_of_key`.
+    """
+    day = F.unix_date(_col(d)).cast("long")
+    return day * F.lit(2**32) + (_col(i).cast("long") + F.lit(2**31))
+
+
+def int_of_key(k) -> Column:
+    """The int part of a :func:`date_int_key`."""
+    return (F.pmod(_col(k), F.lit(2**32)) - F.lit(2**31)).cast("int")

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.dates import month_start
+from bizlens.functions.dates import date_int_key, int_of_key, month_start
 from bizlens.functions.numeric import percent, round_ratio
 from bizlens.operators.joins import with_total
 
@@ -133,14 +133,14 @@ def post_trial_plans(subs: DataFrame) -> DataFrame:
     Both combine partially on each map task, so a customer with very many
     rows is never sorted in one task.
     """
-    s = distinct_changes(subs).withColumn("_k", F.struct("start_date", "plan_id"))
+    s = distinct_changes(subs).withColumn("_k", date_int_key("start_date", "plan_id"))
     first = s.groupBy("customer_id").agg(F.min("_k").alias("_k1"))
     second = (
         s.join(first, "customer_id")
         .filter(F.col("_k") > F.col("_k1"))
         .groupBy("customer_id")
         .agg(F.min("_k").alias("_k2"))
-        .select(F.col("_k2.plan_id").alias("plan_id"))
+        .select(int_of_key("_k2").alias("plan_id"))
     )
     total = s.agg(F.count_distinct("customer_id").alias("_all"))
     counts = (
@@ -160,12 +160,12 @@ def post_trial_plans(subs: DataFrame) -> DataFrame:
 def plan_snapshot(spark: SparkSession, subs: DataFrame, as_of: str = "2020-12-31") -> DataFrame:
     """Customers on each plan on a date (their latest row starting by then), with shares.
 
-    Five rows, zeros allowed. The latest row per customer is an aggregate
-    (``max_by`` over the ordering key), not a window.
+    Five rows, zeros allowed. The latest row per customer is a ``max`` over
+    a fixed-width (date, plan) key: a hash aggregate, not a window or a sort.
     """
     started = subs.filter(F.col("start_date") <= F.lit(as_of).cast("date"))
     current = started.groupBy("customer_id").agg(
-        F.max_by("plan_id", F.struct("start_date", "plan_id")).alias("plan_id")
+        int_of_key(F.max(date_int_key("start_date", "plan_id"))).alias("plan_id")
     )
     counts = current.groupBy("plan_id").agg(F.count("*").alias("customer_count"))
     filled = _plans_spine(spark).join(counts, "plan_id", "left").select(

@@ -72,3 +72,13 @@ def test_weekdays_start_on_sunday(spark):
     df = spark.createDataFrame([(dt.date(2021, 1, 3),), (dt.date(2021, 1, 9),)], "d date")
     got = df.select(weekday_number("d"), weekday_name("d")).collect()
     assert [tuple(r) for r in got] == [(0, "sunday"), (6, "saturday")]
+
+
+def test_date_int_key_orders_like_the_pair(spark):
+    from bizlens.functions.dates import date_int_key, int_of_key
+
+    rows = [(dt.date(1969, 12, 31), 5), (dt.date(1970, 1, 1), -3), (dt.date(2020, 2, 29), 0), (dt.date(2020, 2, 29), 4)]
+    df = spark.createDataFrame(rows, "d date, i int").withColumn("k", date_int_key("d", "i"))
+    got = [(r.d, r.i, r.back) for r in df.withColumn("back", int_of_key("k")).orderBy("k").collect()]
+    assert [(d, i) for d, i, _ in got] == sorted(rows)
+    assert all(i == back for _, i, back in got)
