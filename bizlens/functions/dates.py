@@ -56,11 +56,6 @@ def parse_short_date(c, fmt: str = "d/M/yy") -> Column:
     return F.to_date(_col(c), fmt)
 
 
-def period_label(first, last) -> Column:
-    """Text ``first - last`` of two dates, for labelled ranges."""
-    return F.concat_ws(" - ", _col(first).cast("string"), _col(last).cast("string"))
-
-
 def date_int_key(d, i) -> Column:
     """A ``long`` that orders like the pair (date, int): day number * 2^32 + (int + 2^31).
 

@@ -36,11 +36,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    """Read several raw tables; see :func:`read_table`."""
-    return [read_table(spark, base_dir, name) for name in names]
-
-
 def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Folder of a derived table: ``<root>/tables/<name>``."""
     return f"{(root or checkpoint_root(spark)).rstrip('/')}/tables/{name}"
