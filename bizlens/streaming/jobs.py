@@ -31,17 +31,23 @@ def _mode(lateness: str | None) -> str:
     return "all" if lateness is None else lateness.replace(" ", "")
 
 
-def hourly_order_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items per calendar hour, counted as ``customer_orders`` rows arrive."""
+def hourly_order_volume_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Items per calendar hour, counted as ``customer_orders`` rows arrive.
+
+    ``root`` is the folder for the checkpoint and change log (default: the
+    session's shared checkpoint folder), as for the other stream jobs.
+    """
     items = stream_table(spark, tables_dir, "customer_orders")
     hour = F.date_trunc("hour", "order_time").cast("timestamp_ntz")
     counts = items.groupBy(hour.alias("hour")).agg(F.count("*").alias("pizzas_ordered"))
-    log = ChangeLog(spark, "hourly_order_volume", source_path(tables_dir, "customer_orders"))
+    log = ChangeLog(spark, "hourly_order_volume", source_path(tables_dir, "customer_orders"), root)
     log.run(counts, "hourly_order_volume_stream")
     return log.current(["hour"], "hour timestamp_ntz, pizzas_ordered bigint")
 
 
-def closing_balance_stream(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
+def closing_balance_stream(
+    spark: SparkSession, tables_dir: str, lateness: str | None = None, root: str | None = None
+) -> DataFrame:
     """Monthly net deposits and closing figures per customer, kept current as transactions arrive.
 
     The state holds one sum per customer and month. By default every
@@ -60,7 +66,9 @@ def closing_balance_stream(spark: SparkSession, tables_dir: str, lateness: str |
     if lateness is not None:
         timed = timed.withWatermark("_month_ts", lateness)
     sums = timed.groupBy("customer_id", "_month_ts", "txn_month").agg(F.sum("amt").alias("net_deposits"))
-    log = ChangeLog(spark, f"monthly_net-{_mode(lateness)}", source_path(tables_dir, "customer_transactions"))
+    log = ChangeLog(
+        spark, f"monthly_net-{_mode(lateness)}", source_path(tables_dir, "customer_transactions"), root
+    )
     log.run(sums.drop("_month_ts"), "closing_balance_stream")
     net = log.current(
         ["customer_id", "txn_month"],
@@ -82,7 +90,9 @@ VISIT_STATE = (
 )
 
 
-def visit_summary_stream(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
+def visit_summary_stream(
+    spark: SparkSession, tables_dir: str, lateness: str | None = None, root: str | None = None
+) -> DataFrame:
     """Per-visit summary kept current while clickstream events arrive.
 
     The state store holds partial summaries per visit and event day (counts,
@@ -114,7 +124,7 @@ def visit_summary_stream(spark: SparkSession, tables_dir: str, lateness: str | N
         F.count_if(t == click.CLICK).alias("click"),
         F.collect_list(F.when(t == click.CART_ADD, F.struct("sequence_number", "page_id"))).alias("cart"),
     )
-    log = ChangeLog(spark, f"visits_by_day-{_mode(lateness)}", source_path(tables_dir, "web_events"))
+    log = ChangeLog(spark, f"visits_by_day-{_mode(lateness)}", source_path(tables_dir, "web_events"), root)
     log.run(per_day.withColumn("_day", F.col("_w.start")).drop("_w"), "visit_summary_stream")
     parts = log.current(["visit_id", "_day"], VISIT_STATE)
     visits = parts.groupBy("visit_id").agg(
