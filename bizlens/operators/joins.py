@@ -64,6 +64,36 @@ def range_join(
     return joined.drop("_pbucket", "_ibucket")
 
 
+def _big(n: int):
+    return F.lit(str(n)).cast("decimal(38,0)")
+
+
+def _date_id_key(at: str, tie: str, latest: bool):
+    """DECIMAL(38,0) key ordering like (date, id) ascending, or (date desc, id asc).
+
+    A fixed-width key lets the pick run as a hash aggregate (``min``) rather
+    than a sort aggregate over a struct. Ids of any 64-bit value fit.
+    """
+    day = F.unix_date(F.col(at)).cast("decimal(38,0)")
+    if latest:
+        day = -day
+    offset = F.col(tie).cast("decimal(38,0)") + _big(2**63)
+    return day * _big(10**20) + offset
+
+
+def _id_of_key(key):
+    rest = F.pmod(key, _big(10**20))
+    return (rest - _big(2**63)).cast("bigint")
+
+
+def _asof_pick(joined, keys, at, tie, values, latest):
+    if len(tie) == 1 and isinstance(tie[0], str) and list(values) == [tie[0]]:
+        picked = joined.groupBy(*keys).agg(F.min(_date_id_key(at, tie[0], latest)).alias("_k"))
+        return picked.select(*keys, _id_of_key(F.col("_k")).alias(tie[0]))
+    first = -F.unix_date(F.col(at)) if latest else F.col(at)
+    return pick_per_key(joined, keys, [first, *tie], values)
+
+
 def asof_forward(
     left: DataFrame,
     right: DataFrame,
@@ -77,10 +107,10 @@ def asof_forward(
 
     Keys without such a row are absent. The pick is an aggregate (partial
     aggregation per task), so a key with very many rows is not sorted in one
-    task.
+    task; picking just an id column by date runs as a hash aggregate.
     """
     joined = left.select(*keys, anchor).join(right, list(keys)).filter(F.col(at) >= F.col(anchor))
-    return pick_per_key(joined, keys, [F.col(at), *tie], values)
+    return _asof_pick(joined, keys, at, tie, values, latest=False)
 
 
 def asof_backward(
@@ -97,8 +127,7 @@ def asof_backward(
     ``at`` must be a date: it is ordered descending through its day number.
     """
     joined = left.select(*keys, anchor).join(right, list(keys)).filter(F.col(at) < F.col(anchor))
-    latest_first = -F.unix_date(F.col(at))
-    return pick_per_key(joined, keys, [latest_first, *tie], values)
+    return _asof_pick(joined, keys, at, tie, values, latest=True)
 
 
 def zero_fill(spine: DataFrame, counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

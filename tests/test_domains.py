@@ -141,3 +141,26 @@ def test_first_per_key_matches_pick_per_key(spark):
     by_window = first_per_key(df, ["c"], [F.col("d"), F.col("p")]).select("c", "p")
     by_agg = pick_per_key(df, ["c"], [F.col("d"), F.col("p")], ["p"])
     assert sorted(tuple(r) for r in by_window.collect()) == sorted(tuple(r) for r in by_agg.collect()) == [(1, 3), (2, 1)]
+
+
+def test_asof_picks_with_extreme_ids(spark):
+    from bizlens.operators.joins import asof_backward, asof_forward
+
+    members = spark.createDataFrame([(1, D(2020, 1, 10)), (2, D(2020, 1, 10))], "c long, j date")
+    # made-up sales: extreme and negative product ids, ties on the date
+    sales = spark.createDataFrame(
+        [
+            (1, D(2020, 1, 10), 9223372036854775807),
+            (1, D(2020, 1, 10), -9223372036854775808),
+            (1, D(2020, 1, 12), 5),
+            (1, D(2020, 1, 9), 7),
+            (1, D(2020, 1, 9), -2),
+            (1, D(2019, 12, 1), -100),
+            (2, D(2020, 1, 11), 3),
+        ],
+        "c long, d date, p long",
+    )
+    fwd = {r.c: r.p for r in asof_forward(members, sales, ["c"], "j", "d", ["p"], ["p"]).collect()}
+    back = {r.c: r.p for r in asof_backward(members, sales, ["c"], "j", "d", ["p"], ["p"]).collect()}
+    assert fwd == {1: -9223372036854775808, 2: 3}
+    assert back == {1: -2}
