@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from bizlens.plans.inspect import has_cartesian_product, python_nodes, scans
+from bizlens.plans.inspect import has_cartesian_product, plan_text, python_nodes, scans
 
 DOMAINS = ["clickstream", "delivery", "subscriptions", "ledger", "weekly"]
 HELPERS = {"items", "orders", "clean", "load_ratings"}
@@ -32,11 +32,18 @@ def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+# Picks over a handful of product rows ordered by a text column; everything
+# else aggregates by hashing.
+SORT_AGGREGATE_ALLOWED = {"funnel_leaders", "best_view_to_purchase", "abandonment_leader"}
+
+
 @pytest.mark.parametrize("domain,name,fn", JOBS, ids=[f"{d}.{n}" for d, n, _ in JOBS])
 def test_plan_stays_on_the_jvm(spark, small_dir, domain, name, fn):
     df = fn(spark, small_dir)
     assert python_nodes(df) == []
     assert not has_cartesian_product(df)
+    if name not in SORT_AGGREGATE_ALLOWED:
+        assert "SortAggregate" not in plan_text(df)
 
 
 def test_funnel_scan_reads_only_needed_columns(spark, small_dir):
