@@ -61,3 +61,20 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
         click.visit_summary(reshuffled, users.repartition(3), pages, campaigns)
     )
     assert _rows(subs.payment_schedule(sub_rows)) == _rows(subs.payment_schedule(sub_rows.repartition(11)))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables_dir):
+    from bizlens.delivery import jobs as delivery_jobs
+    from tests.oracle import assert_same, expected_sql
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert_same(
+                delivery_jobs.hourly_order_volume(spark, tables_dir),
+                expected_sql("delivery")["hourly_order_volume"],
+                tables_dir,
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
