@@ -62,12 +62,15 @@ def clean_customer_orders(raw: DataFrame) -> DataFrame:
 
 
 def clean_runner_orders(raw: DataFrame) -> DataFrame:
-    """Typed orders: timestamps, km and minutes without units, real NULLs."""
+    """Typed orders: timestamps, km and minutes without units, real NULLs.
+
+    Text that does not parse becomes NULL rather than failing the job.
+    """
     pickup = null_tokens("pickup_time")
     return raw.select(
         "order_id",
         "runner_id",
-        F.to_timestamp_ntz(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).alias("pickup_time"),
+        pickup.try_cast("timestamp_ntz").alias("pickup_time"),
         number_with_unit(null_tokens("distance"), "decimal(10,2)").alias("distance"),
         number_with_unit(null_tokens("duration"), "int").alias("duration"),
         null_tokens("cancellation").alias("cancellation"),

@@ -27,13 +27,15 @@ def null_tokens(c, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
 def id_list(c, sep: str = ",") -> Column:
     """Split a text list of ids into ``array<int>``, pieces trimmed of spaces.
 
-    NULL stays NULL. Order and repeats are kept. Apply :func:`null_tokens`
-    first, since splitting an empty text gives one empty piece.
+    NULL stays NULL. Order and repeats are kept. A piece that is not a number
+    becomes a NULL element instead of failing the whole job. Apply
+    :func:`null_tokens` first, since splitting an empty text gives one empty
+    piece.
     """
     c = _col(c)
     return F.when(
         c.isNotNull(),
-        F.transform(F.split(c, sep), lambda x: F.trim(x).cast("int")),
+        F.transform(F.split(c, sep), lambda x: F.trim(x).try_cast("int")),
     )
 
 
@@ -45,7 +47,7 @@ def strip_units(c) -> Column:
 def number_with_unit(c, type_: str) -> Column:
     """Read the number in a text such as "12.4km" or "20 minutes" as ``type_``.
 
-    NULL when the text is NULL or holds no digits.
+    NULL when the text is NULL or is not a number once the units are gone.
     """
     stripped = strip_units(c)
-    return F.when(stripped != "", stripped).cast(type_)
+    return F.when(stripped != "", stripped).try_cast(type_)

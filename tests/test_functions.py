@@ -82,3 +82,16 @@ def test_date_int_key_orders_like_the_pair(spark):
     got = [(r.d, r.i, r.back) for r in df.withColumn("back", int_of_key("k")).orderBy("k").collect()]
     assert [(d, i) for d, i, _ in got] == sorted(rows)
     assert all(i == back for _, i, back in got)
+
+
+def test_malformed_text_gives_null_not_a_failure(spark):
+    # made-up damaged values as they might arrive from a careless export
+    df = spark.createDataFrame([("4, x",), ("km",), ("2020-13-45 10:00:00",)], "t string")
+    got = df.select(
+        id_list("t").alias("ids"),
+        number_with_unit("t", "int").alias("n"),
+        F.col("t").try_cast("timestamp_ntz").alias("ts"),
+    ).collect()
+    assert got[0].ids == [4, None]
+    assert got[1].n is None
+    assert got[2].ts is None
