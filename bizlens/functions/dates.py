@@ -52,8 +52,11 @@ def monthly_dates(start, end) -> Column:
 
 
 def parse_short_date(c, fmt: str = "d/M/yy") -> Column:
-    """Read text dates such as ``24/6/19``; two-digit years fall in 2000-2099."""
-    return F.to_date(_col(c), fmt)
+    """Read text dates such as ``24/6/19``; two-digit years fall in 2000-2099.
+
+    Text that does not match the format gives NULL rather than failing the job.
+    """
+    return F.try_to_date(_col(c), F.lit(fmt))
 
 
 def date_int_key(d, i) -> Column:
