@@ -56,7 +56,7 @@ def parse_short_date(c, fmt: str = "d/M/yy") -> Column:
 
     Text that does not match the format gives NULL rather than failing the job.
     """
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def date_int_key(d, i) -> Column:
