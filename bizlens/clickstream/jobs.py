@@ -70,13 +70,13 @@ def category_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the funnel as ``product_analytics`` and return it."""
+    """Views, cart adds, bought and abandoned cart adds per product page; stored as ``product_analytics``."""
     funnel = A.product_analytics_keyed(_funnel(spark, tables_dir))
     return replace_table(funnel, spark, "product_analytics")
 
 
 def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the category rollup as ``category_analytics`` and return it."""
+    """The product funnel summed per product category; stored as ``category_analytics``."""
     pages = _pages(spark, tables_dir)
     rollup = A.category_funnel(_funnel(spark, tables_dir), pages)
     return replace_table(rollup, spark, "category_analytics")
@@ -99,7 +99,7 @@ def funnel_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the per-visit summary as ``visits`` and return it."""
+    """One row per visit and matching campaign with owner, counts, purchase flag and cart; stored as ``visits``."""
     return replace_table(_visits(spark, tables_dir), spark, "visits")
 
 

@@ -32,12 +32,12 @@ def _toppings(spark, d):
 
 
 def clean_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the cleaned items as ``customer_orders_clean`` and return them."""
+    """Typed items with real NULLs and topping id lists; stored as ``customer_orders_clean``."""
     return replace_table(items(spark, tables_dir), spark, "customer_orders_clean")
 
 
 def clean_runner_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the cleaned orders as ``runner_orders_clean`` and return them."""
+    """Typed orders with timestamps, km and minutes; stored as ``runner_orders_clean``."""
     return replace_table(orders(spark, tables_dir), spark, "runner_orders_clean")
 
 

@@ -38,14 +38,17 @@ def stay_lengths(nodes: DataFrame) -> DataFrame:
 
 
 def node_count(nodes: DataFrame) -> DataFrame:
+    """Distinct node ids: ``nodes``."""
     return nodes.agg(F.count_distinct("node_id").alias("nodes"))
 
 
 def nodes_by_region(nodes: DataFrame) -> DataFrame:
+    """Distinct nodes per region: ``region_id``, ``nodes``."""
     return nodes.groupBy("region_id").agg(F.count_distinct("node_id").alias("nodes"))
 
 
 def customers_by_region(nodes: DataFrame) -> DataFrame:
+    """Distinct customers allocated per region: ``region_id``, ``customers``."""
     return nodes.groupBy("region_id").agg(F.count_distinct("customer_id").alias("customers"))
 
 

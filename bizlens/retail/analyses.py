@@ -46,16 +46,19 @@ def _per_product(sales: DataFrame, products: DataFrame, measure) -> DataFrame:
 
 
 def quantity_sold(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units sold per product."""
     out = _per_product(sales, products, F.sum("qty").cast("bigint").alias("quantity_sold"))
     return out.select("product_id", "product_name", "quantity_sold")
 
 
 def gross_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue before discounts per product, exact."""
     out = _per_product(line_amounts(sales), products, F.sum("revenue").cast(MONEY).alias("total_revenue"))
     return out.select("product_id", "product_name", "total_revenue")
 
 
 def discount_total(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Total discount given per product: exact line discounts summed, then rounded to 2 dp."""
     measure = round_half_up(F.sum("line_discount"), 2, 28).alias("total_discount")
     out = _per_product(line_amounts(sales), products, measure)
     return out.select("product_id", "product_name", "total_discount")

@@ -61,7 +61,7 @@ def pro_to_basic_downgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the 2020 payments as ``payments`` (replacing any earlier table) and return them."""
+    """Dated 2020 payments with upgrade credits; stored as ``payments``, replacing any earlier table."""
     return replace_table(A.payment_schedule(_subs(spark, tables_dir)), spark, "payments")
 
 

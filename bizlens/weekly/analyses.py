@@ -63,6 +63,7 @@ def clean_weekly_sales(raw: DataFrame, date_format: str = "d/M/yy") -> DataFrame
 
 
 def weekday_profile(clean: DataFrame) -> DataFrame:
+    """Rows per weekday of the week date, Sunday 0: ``week_day``, ``count``."""
     return clean.groupBy(weekday_number("week_date").alias("week_day")).agg(F.count("*").alias("count"))
 
 
@@ -74,14 +75,17 @@ def missing_week_numbers(spark: SparkSession, clean: DataFrame, weeks: int = 52)
 
 
 def yearly_transactions(clean: DataFrame) -> DataFrame:
+    """Transactions per calendar year."""
     return clean.groupBy("calendar_year").agg(F.sum("transactions").alias("total_transactions"))
 
 
 def region_month_sales(clean: DataFrame) -> DataFrame:
+    """Sales per region and month number, years pooled."""
     return clean.groupBy("region", "month_number").agg(F.sum("sales").alias("total_sales"))
 
 
 def platform_transactions(clean: DataFrame) -> DataFrame:
+    """Transactions per platform."""
     return clean.groupBy("platform").agg(F.sum("transactions").alias("total_transactions"))
 
 

@@ -14,7 +14,7 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the cleaned table as ``clean_weekly_sales`` and return it."""
+    """Distinct weekly rows with dates, calendar parts, decoded segments and mean sale; stored as ``clean_weekly_sales``."""
     return replace_table(clean(spark, tables_dir), spark, "clean_weekly_sales")
 
 
