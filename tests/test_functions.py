@@ -95,3 +95,29 @@ def test_malformed_text_gives_null_not_a_failure(spark):
     assert got[0].ids == [4, None]
     assert got[1].n is None
     assert got[2].ts is None
+
+
+def _half_away(n: int, d: int, scale: int) -> Decimal:
+    from fractions import Fraction
+
+    q = Fraction(n, d) * 10**scale
+    whole = (abs(q.numerator) * 2 + q.denominator) // (2 * q.denominator)
+    return Decimal(whole if q >= 0 else -whole).scaleb(-scale)
+
+
+def test_round_ratio_matches_exact_fractions(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(
+        st.tuples(st.integers(-(10**15), 10**15), st.integers(1, 10**9)), min_size=1, max_size=200
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs, st.integers(0, 4))
+    def check(rows, scale):
+        df = spark.createDataFrame(rows, "n long, d long")
+        got = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"), scale, precision=38)).collect()]
+        assert got == [_half_away(n, d, scale) for n, d in rows]
+
+    check()
