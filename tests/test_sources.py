@@ -78,3 +78,16 @@ def test_runner_orders_clean_twice_is_stable(spark, tables_dir):
         )
     )
     assert once.exceptAll(again).count() == 0
+
+
+def test_tables_are_read_from_a_file_or_a_folder(spark, tables_dir):
+    from bizlens.sources.tables import table_path
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    read_table(spark, tables_dir, "pizza_toppings").write.parquet(f"{folder}/pizza_toppings")
+    assert table_path(folder, "pizza_toppings") == f"{folder}/pizza_toppings"
+    assert table_path(tables_dir, "pizza_toppings").endswith("pizza_toppings.parquet")
+    a = read_table(spark, folder, "pizza_toppings")
+    b = read_table(spark, tables_dir, "pizza_toppings")
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert a.schema == b.schema
