@@ -91,3 +91,13 @@ def test_tables_are_read_from_a_file_or_a_folder(spark, tables_dir):
     b = read_table(spark, tables_dir, "pizza_toppings")
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.schema == b.schema
+
+
+def test_stored_tables_are_identical_on_rerun(spark, tables_dir):
+    from bizlens.delivery import jobs as delivery_jobs
+    from bizlens.subscriptions import jobs as subscription_jobs
+
+    for job in (delivery_jobs.clean_customer_orders, subscription_jobs.payment_schedule):
+        first = [tuple(r) for r in job(spark, tables_dir).collect()]
+        second = [tuple(r) for r in job(spark, tables_dir).collect()]
+        assert sorted(first, key=repr) == sorted(second, key=repr)
