@@ -52,13 +52,15 @@ def visit_days(sales: DataFrame, menu: DataFrame) -> DataFrame:
 def first_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The smallest product name among each customer's sales on its first day.
 
-    Unknown dates and names sort after known ones.
+    The first day is a hash aggregate over all sales; only the sales of that
+    day are then compared by name, so the text comparison never runs over
+    the whole table. Unknown dates and names sort after known ones.
     """
-    d, name = F.col("order_date"), F.col("product_name")
-    first = F.min(F.struct(d.isNull(), d, name.isNull(), name.alias("product_name")))
-    return priced_sales(sales, menu).groupBy("customer_id").agg(
-        first["product_name"].alias("product_name")
-    )
+    priced = priced_sales(sales, menu)
+    first_day = priced.groupBy(F.col("customer_id").alias("_c")).agg(F.min("order_date").alias("_first"))
+    same_day = F.col("customer_id").eqNullSafe(F.col("_c")) & F.col("order_date").eqNullSafe(F.col("_first"))
+    on_first = priced.select("customer_id", "order_date", "product_name").join(first_day, same_day)
+    return on_first.groupBy("customer_id").agg(F.min("product_name").alias("product_name"))
 
 
 def best_seller(sales: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
