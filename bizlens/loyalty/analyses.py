@@ -70,15 +70,24 @@ def best_seller(sales: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
 
 
 def favourite_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's most bought name; ties to the name bought first, then the smaller name."""
+    """Each customer's most bought name; ties to the name bought first, then the smaller name.
+
+    Counts per (customer, name) and the highest count per customer are hash
+    aggregates; names are compared only among each customer's tied leaders,
+    so the text comparison never runs over the whole table. Unknown first
+    dates and names sort after known ones.
+    """
     per_name = priced_sales(sales, menu).groupBy("customer_id", "product_name").agg(
         F.count("*").alias("times_ordered"), F.min("order_date").alias("first_bought")
     )
+    best = per_name.groupBy(F.col("customer_id").alias("_c")).agg(F.max("times_ordered").alias("_n"))
+    leaders = per_name.join(
+        best, F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("times_ordered") == F.col("_n"))
+    ).drop("_c", "_n")
     return pick_per_key(
-        per_name,
+        leaders,
         ["customer_id"],
         [
-            -F.col("times_ordered"),
             F.col("first_bought").isNull(),
             F.col("first_bought"),
             F.col("product_name").isNull(),
