@@ -104,12 +104,10 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -
 def fit_scorer(x: np.ndarray, junk: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> np.ndarray:
     """Weights (the last one constant) of a logistic scorer for the given probabilities."""
     x = np.column_stack([x, np.ones(len(x))])
-    balance = np.where(junk > 0.5, 0.5 / max(junk.mean(), 1e-3), 0.5 / max(1 - junk.mean(), 1e-3))
-    balance = np.minimum(balance, 10) / len(x)
     weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - junk
-        speed = 0.9 * speed - 1.0 * (x.T @ (error * balance) + decay * weights)
+        speed = 0.9 * speed - 1.0 * (x.T @ error / len(x) + decay * weights)
         weights = weights + speed
     return weights
 
@@ -152,13 +150,13 @@ def _scores(weights: np.ndarray, junk_by_votes: dict[int, float]):
     return run
 
 
-def quality_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = 8000, threshold: float = 0.5) -> DataFrame:
+def quality_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = 8000, threshold: float = 0.3) -> DataFrame:
     """One row per text: ``weak_label`` and ``score`` (probabilities of good quality) and ``kept``.
 
     The labellers' accuracies rest on the votes of all texts. The scorer is
     trained on about ``training_rows`` texts picked by a hash of the text, so
     copies count once or not at all, and scores every text. ``kept`` is true
-    from ``threshold`` on. Missing and empty texts are short texts and are
+    from ``threshold`` on, so a text goes only if it is clearly junk. Missing and empty texts are short texts and are
     judged like those. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
