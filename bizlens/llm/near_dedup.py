@@ -178,7 +178,7 @@ def _both_ends(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
 
 def _links(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` that are similar enough on their full shingle sets."""
-    ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ends = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
     sets = stage(texts.join(ends, "id", "left_semi").mapInArrow(_shingles(size), "id long, shingles binary"), "shingles")
     return stage(_both_ends(likely, sets, "shingles").mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
 
