@@ -13,21 +13,17 @@ Event types are 1 page view, 2 add to cart, 3 purchase, 4 ad impression and
 5 ad click. A visit purchases when any of its events is a purchase, at any
 position, and a cart add counts as bought when its visit purchases.
 
-Plan shape: counts need the deduplication, which shuffles events on
-(visit, sequence number) and so spreads even a visit with a huge number of
-events over many tasks. Flags and minimums per visit (purchased, viewed
-checkout, start) do not change under copies and skip it. Every later step
-aggregates with map-side partial aggregation (per visit, per visit and page,
-per page) before its shuffle, so the only full-size shuffle is the
-deduplication itself. The page lookup is joined plainly: the planner
-broadcasts it from its measured size (and adaptive execution does so at run
-time); the campaign range join counts its interval table before
-broadcasting it.
+Plan shape: counts need each event once. Events are shuffled by visit a single
+time; copies are dropped and visits summed up within that partitioning, since
+a visit has few events. Flags and minimums per visit (purchased, clicked,
+start) do not change under copies, so they are partial aggregates over the
+raw events. The page lookup is joined plainly: the planner broadcasts it from
+its measured size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import percent, round_mean
@@ -48,13 +44,11 @@ def _is(event_type: int):
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """Events with copies (same visit and sequence number) kept once, with ``columns``.
 
-    Rows equal in visit and sequence number are copies, so distinct rows of
-    (visit, sequence number, columns) are exactly the distinct events. All
-    columns are grouping keys: the deduplication is a hash aggregate (no
-    sort, no per-column ``first``), and only the named columns are read and
-    shuffled.
+    The rows are partitioned by visit, so what follows per visit needs no
+    other shuffle. Copies are equal in all columns, which makes every column
+    a grouping key of a hash aggregate; only these columns are read.
     """
-    return events.select("visit_id", "sequence_number", *columns).distinct()
+    return events.select("visit_id", "sequence_number", *columns).repartition("visit_id").distinct()
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
@@ -139,9 +133,9 @@ def page_counts(events: DataFrame) -> DataFrame:
 
 
 def top_viewed_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` most viewed pages of the hierarchy: ``page_name``, ``views``."""
+    """The ``k`` most viewed pages of the hierarchy, unviewed ones included: ``page_name``, ``views``."""
     lookup = pages.select("page_id", "page_name")
-    views = page_counts(events).join(lookup, "page_id")
+    views = lookup.join(page_counts(events), "page_id", "left").withColumn("views", F.coalesce("views", F.lit(0)))
     best = top_k(views, [F.col("views").desc(), F.col("page_id").asc()], k)
     return best.select("page_name", "views")
 
@@ -164,25 +158,15 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     is computed over all of a visit's events before any page is dropped.
     """
     products = pages.filter(F.col("product_id").isNotNull()).select("page_id", "page_name")
-    # copies are identical rows, so filtering before the deduplication keeps
-    # exactly the same events and shrinks its shuffle to product views and cart adds
-    wanted = events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD)).join(
-        products.select("page_id"), "page_id", "left_semi"
+    told = distinct_events(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD, PURCHASE)), "page_id", "event_type")
+    per_visit_page = told.groupBy("visit_id", "page_id").agg(
+        F.count_if(_is(PAGE_VIEW)).alias("v"), F.count_if(_is(CART_ADD)).alias("n"), F.bool_or(_is(PURCHASE)).alias("p")
     )
-    ev = distinct_events(wanted, "page_id", "event_type")
-    bought = events.groupBy("visit_id").agg(F.bool_or(_is(PURCHASE)).alias("purchased"))
-    per_visit_page = (
-        ev.groupBy("visit_id", "page_id")
-        .agg(F.count_if(_is(PAGE_VIEW)).alias("v"), F.count_if(_is(CART_ADD)).alias("n"))
-    )
-    per_page = (
-        per_visit_page.join(bought, "visit_id", "left")
-        .groupBy("page_id")
-        .agg(
-            F.sum("v").alias("views"),
-            F.sum("n").alias("carted"),
-            F.sum(F.when(F.col("purchased"), F.col("n")).otherwise(0)).alias("purchases"),
-        )
+    bought = F.bool_or("p").over(Window.partitionBy("visit_id"))
+    per_page = per_visit_page.withColumn("bought", bought).groupBy("page_id").agg(
+        F.sum("v").alias("views"),
+        F.sum("n").alias("carted"),
+        F.sum(F.when(F.col("bought"), F.col("n")).otherwise(0)).alias("purchases"),
     )
     out = products.join(per_page, "page_id", "left")
     zero = F.lit(0).cast("bigint")
@@ -276,7 +260,6 @@ def visit_rollup(events: DataFrame, pages: DataFrame) -> DataFrame:
     """
     names = pages.select("page_id", "page_name")
     ev = distinct_events(events, "cookie_id", "page_id", "event_type", "event_time").join(names, "page_id", "left")
-    cart_name = F.when(_is(CART_ADD), F.col("page_name"))
     return ev.groupBy("visit_id").agg(
         F.min("cookie_id").alias("cookie_id"),
         F.min("event_time").alias("visit_start_time"),
@@ -292,19 +275,26 @@ def visit_rollup(events: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def attach_owner_and_campaign(visits: DataFrame, users: DataFrame, campaigns: DataFrame) -> DataFrame:
+def event_span(events: DataFrame) -> DataFrame:
+    """First and last event time in one row; visits start within it."""
+    return events.agg(F.min("event_time"), F.max("event_time"))
+
+
+def with_campaigns(visits: DataFrame, campaigns: DataFrame, span: DataFrame | None) -> DataFrame:
+    """Each visit once per campaign that was running at its start, or once with a NULL campaign."""
+    iv = campaigns.select("campaign_name", F.col("start_date").alias("_c_start"), F.col("end_date").alias("_c_end"))
+    return range_join(visits, iv, "visit_start_time", "_c_start", "_c_end", how="left", span=span)
+
+
+def attach_owner_and_campaign(
+    visits: DataFrame, users: DataFrame, campaigns: DataFrame, span: DataFrame | None = None
+) -> DataFrame:
     """Add the cookie's owner and every campaign whose inclusive range holds the visit start.
 
     A visit outside every campaign keeps one row with a NULL campaign name.
     """
     owners = distinct_users(users).select("cookie_id", "user_id")
-    iv = campaigns.select(
-        "campaign_name",
-        F.col("start_date").alias("_c_start"),
-        F.col("end_date").alias("_c_end"),
-    )
-    with_owner = visits.join(owners, "cookie_id", "left")
-    matched = range_join(with_owner, iv, "visit_start_time", "_c_start", "_c_end", how="left")
+    matched = with_campaigns(visits.join(owners, "cookie_id", "left"), campaigns, span)
     return matched.select(
         "user_id",
         "visit_id",
@@ -326,7 +316,37 @@ def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame, campaig
     ``cart_adds``, ``purchase`` (0/1), ``campaign_name``, ``impression``,
     ``click``, ``cart_products``.
     """
-    return attach_owner_and_campaign(visit_rollup(events, pages), users, campaigns)
+    return attach_owner_and_campaign(visit_rollup(events, pages), users, campaigns, event_span(events))
+
+
+def exposed_visits(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The rows of the visit summary with only whether a visit purchased, clicked and saw an ad.
+
+    These flags are the same with and without copies of events.
+    """
+    flag = lambda event_type, name: F.max(_is(event_type).cast("int")).alias(name)
+    visits = events.groupBy("visit_id").agg(
+        F.min("event_time").alias("visit_start_time"), flag(PURCHASE, "purchase"), flag(IMPRESSION, "impression"), flag(CLICK, "click")
+    )
+    return with_campaigns(visits, campaigns, event_span(events))
+
+
+def campaign_overlap(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Visits that a campaign's start or end divides, with the share of events inside each campaign.
+
+    One row per such visit and campaign that holds any of its events:
+    ``events``, ``events_inside`` and ``percentage_inside``.
+    """
+    own = distinct_events(events, "event_time")
+    iv = campaigns.select("campaign_id", "campaign_name", F.col("start_date").alias("_s"), F.col("end_date").alias("_e"))
+    held = range_join(own, iv, "event_time", "_s", "_e", how="left", span=event_span(events))
+    counts = held.groupBy("visit_id", "campaign_id", "campaign_name").agg(F.count("*").alias("events_inside"))
+    sizes = events.select("visit_id", "sequence_number").repartition("visit_id").distinct().groupBy("visit_id").agg(F.count("*").alias("events"))
+    both = counts.where("campaign_id IS NOT NULL").join(sizes, "visit_id")
+    divided = F.max(F.col("events_inside") < F.col("events")).over(Window.partitionBy("visit_id"))
+    return both.withColumn("_divided", divided).where("_divided").select(
+        "visit_id", "campaign_id", "campaign_name", "events", "events_inside", percent(F.col("events_inside"), F.col("events")).alias("percentage_inside")
+    )
 
 
 def _flag_text(cond):

@@ -37,6 +37,10 @@ def _visits(spark, d):
     return A.visit_summary(_events(spark, d), _users(spark, d), _pages(spark, d), _campaigns(spark, d))
 
 
+def _exposed(spark, d):
+    return A.exposed_visits(_events(spark, d), _campaigns(spark, d))
+
+
 def user_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.user_count(_users(spark, tables_dir))
 
@@ -72,14 +76,14 @@ def category_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views, cart adds, bought and abandoned cart adds per product page; stored as ``product_analytics``."""
     funnel = A.product_analytics_keyed(_funnel(spark, tables_dir))
-    return replace_table(funnel, spark, "product_analytics")
+    return replace_table(funnel, spark, "product_analytics", source=tables_dir)
 
 
 def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product funnel summed per product category; stored as ``category_analytics``."""
     pages = _pages(spark, tables_dir)
     rollup = A.category_funnel(_funnel(spark, tables_dir), pages)
-    return replace_table(rollup, spark, "category_analytics")
+    return replace_table(rollup, spark, "category_analytics", source=tables_dir)
 
 
 def top_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def funnel_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per visit and matching campaign with owner, counts, purchase flag and cart; stored as ``visits``."""
-    return replace_table(_visits(spark, tables_dir), spark, "visits")
+    return replace_table(_visits(spark, tables_dir), spark, "visits", source=tables_dir)
 
 
 def impression_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,15 +112,15 @@ def impression_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.click_cohorts(spark, _visits(spark, tables_dir))
+    return A.click_cohorts(spark, _exposed(spark, tables_dir))
 
 
 def exposure_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.exposure_uplift(_visits(spark, tables_dir))
+    return A.exposure_uplift(_exposed(spark, tables_dir))
 
 
 def click_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.click_uplift(_visits(spark, tables_dir))
+    return A.click_uplift(_exposed(spark, tables_dir))
 
 
 def cookie_start_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,3 +129,7 @@ def cookie_start_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def abandonment_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.abandonment_leader(_funnel(spark, tables_dir))
+
+
+def visit_campaign_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.campaign_overlap(_events(spark, tables_dir), _campaigns(spark, tables_dir))

@@ -26,11 +26,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.dates import weekday_name
+from bizlens.functions.dates import hour_start, weekday_name
 from bizlens.functions.numeric import percent, round_mean, round_ratio, unscaled
 from bizlens.functions.text import id_list, null_tokens, number_with_unit
-from bizlens.operators.joins import broadcast_if_small, zero_fill
-from bizlens.operators.lookups import lookup_map, with_lookup
+from bizlens.operators.joins import zero_fill
+from bizlens.operators.lookups import with_names
 from bizlens.operators.select import top_k, top_with_ties
 from bizlens.sources.checks import split_by_rules
 
@@ -46,6 +46,10 @@ WEEKDAYS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "s
 # ---------------------------------------------------------------- cleaning
 
 
+# Output column of each pizza id in reports with one column per pizza.
+PIZZA_COLUMNS = {1: "smokehouse", 2: "garden"}
+
+
 def clean_customer_orders(raw: DataFrame) -> DataFrame:
     """Typed items: NULL for missing tokens, topping lists as ``array<int>``.
 
@@ -127,17 +131,9 @@ def delivered_by_pizza(items: DataFrame, orders: DataFrame, recipes: DataFrame)
     return counts.join(names, "pizza_id").select("pizza_name", "delivered")
 
 
-def customer_pizza_mix(items: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Items per customer and pizza, one column per pizza named in lower case.
-
-    The pizza list is a small lookup; it is read (size-checked) to name the
-    output columns, which a plan needs before it runs.
-    """
-    lookup, _ = broadcast_if_small(recipes, limit=1000)
-    pizzas = sorted((r.pizza_id, r.pizza_name) for r in lookup.select("pizza_id", "pizza_name").collect())
-    return items.groupBy("customer_id").agg(
-        *[F.count_if(F.col("pizza_id") == pid).alias(name.lower()) for pid, name in pizzas]
-    )
+def customer_pizza_mix(items: DataFrame, pizzas: dict[int, str] = PIZZA_COLUMNS) -> DataFrame:
+    """Items per customer and pizza: one column, named in ``pizzas``, per pizza id."""
+    return items.groupBy("customer_id").agg(*[F.count_if(F.col("pizza_id") == pizza).alias(name) for pizza, name in pizzas.items()])
 
 
 def largest_delivered_order(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -172,8 +168,7 @@ def orders_with_both_changes(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def hourly_order_volume(items: DataFrame) -> DataFrame:
     """Items per calendar hour: ``hour``, ``pizzas_ordered``."""
-    hour = F.date_trunc("hour", "order_time").cast("timestamp_ntz")
-    return items.groupBy(hour.alias("hour")).agg(
+    return items.groupBy(hour_start("order_time").alias("hour")).agg(
         F.count("*").alias("pizzas_ordered")
     )
 
@@ -307,24 +302,16 @@ def top_topping_changes(items: DataFrame, toppings: DataFrame) -> DataFrame:
     return best.join(names, "topping_id", "left").select("change", "topping_name", "requests")
 
 
-def _with_names(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    names = lookup_map(toppings, "topping_id", "topping_name", "_names")
-    recipe = recipe_toppings(recipes)
-    return with_lookup(items.join(recipe, "pizza_id", "left"), names)
-
-
 def item_labels(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """``Pizza - Exclude a, b - Extra c`` for every item, names in listed order."""
-    x = _with_names(items, recipes, toppings)
-
-    def named(column: str):
-        return F.array_join(F.transform(column, lambda i: F.col("_names")[i]), ", ")
-
+    x = items.join(recipe_toppings(recipes), "pizza_id", "left")
+    for column in ("exclusions", "extras"):
+        x = with_names(x, column, toppings, "topping_id", "topping_name", f"_{column}")
     label = F.concat_ws(
         "",
         F.col("pizza_name"),
-        F.when(F.col("exclusions").isNotNull(), F.concat(F.lit(" - Exclude "), named("exclusions"))),
-        F.when(F.col("extras").isNotNull(), F.concat(F.lit(" - Extra "), named("extras"))),
+        F.when(F.col("exclusions").isNotNull(), F.concat(F.lit(" - Exclude "), F.array_join("_exclusions", ", "))),
+        F.when(F.col("extras").isNotNull(), F.concat(F.lit(" - Extra "), F.array_join("_extras", ", "))),
     )
     return x.select("order_id", label.alias("order_item"))
 
@@ -339,12 +326,9 @@ def kept_toppings(recipe, extras, exclusions):
 
 def ingredient_lists(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """``Name: a, 2xb`` per item: distinct names sorted, ``nx`` for n copies."""
-    x = _with_names(items, recipes, toppings)
-    names = F.filter(
-        F.transform(kept_toppings(F.col("recipe"), F.col("extras"), F.col("exclusions")), lambda t: F.col("_names")[t]),
-        lambda n: n.isNotNull(),
-    )
-    x = x.withColumn("_kept", names)
+    x = items.join(recipe_toppings(recipes), "pizza_id", "left")
+    x = x.withColumn("_ids", kept_toppings(F.col("recipe"), F.col("extras"), F.col("exclusions")))
+    x = with_names(x, "_ids", toppings, "topping_id", "topping_name", "_kept")
 
     def labelled(n):
         copies = F.size(F.filter(F.col("_kept"), lambda y: y == n))

@@ -33,12 +33,12 @@ def _toppings(spark, d):
 
 def clean_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed items with real NULLs and topping id lists; stored as ``customer_orders_clean``."""
-    return replace_table(items(spark, tables_dir), spark, "customer_orders_clean")
+    return replace_table(items(spark, tables_dir), spark, "customer_orders_clean", source=tables_dir)
 
 
 def clean_runner_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed orders with timestamps, km and minutes; stored as ``runner_orders_clean``."""
-    return replace_table(orders(spark, tables_dir), spark, "runner_orders_clean")
+    return replace_table(orders(spark, tables_dir), spark, "runner_orders_clean", source=tables_dir)
 
 
 def load_ratings(spark: SparkSession, raw: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
@@ -66,7 +66,7 @@ def delivered_by_pizza(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_pizza_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.customer_pizza_mix(items(spark, tables_dir), _recipes(spark, tables_dir))
+    return A.customer_pizza_mix(items(spark, tables_dir))
 
 
 def largest_delivered_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,9 @@ def date_int_key(d, i) -> Column:
 def int_of_key(k) -> Column:
     """The int part of a :func:`date_int_key`."""
     return (F.pmod(_col(k), F.lit(2**32)) - F.lit(2**31)).cast("int")
+
+
+def hour_start(c) -> Column:
+    """The full hour of a zoneless timestamp, whatever the session's time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.to_date(c).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c))

@@ -116,6 +116,13 @@ def monthly_active_customers(txns: DataFrame, min_deposits: int = 2) -> DataFram
     return active.groupBy("month").agg(F.count("*").alias("customers"))
 
 
+def active_customers_exclusive(txns: DataFrame, min_deposits: int = 2) -> DataFrame:
+    """As :func:`monthly_active_customers`, without customers with one purchase and one withdrawal."""
+    one = (F.col("purchases") == 1) != (F.col("withdrawals") == 1)
+    active = monthly_type_counts(txns).filter((F.col("deposits") >= min_deposits) & one)
+    return active.groupBy("month").agg(F.count("*").alias("customers"))
+
+
 def signed_amount():
     """+amount for deposits, -amount for purchases and withdrawals, NULL otherwise."""
     t, a = F.col("txn_type"), F.col("txn_amount").cast("bigint")
@@ -152,7 +159,7 @@ def running_balance(txns: DataFrame) -> DataFrame:
     """
     net = monthly_net(txns)
     last = txns.agg(month_start(F.max("txn_date")).alias("_last"))
-    firsts = net.groupBy("customer_id").agg(F.min("txn_month").alias("_first"))
+    firsts = txns.groupBy("customer_id").agg(month_start(F.min("txn_date")).alias("_first"))
     spine = firsts.crossJoin(F.broadcast(last)).select(
         "customer_id",
         F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("txn_month"),

@@ -58,3 +58,7 @@ def monthly_closing_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.running_balance(_txns(spark, tables_dir))
+
+
+def active_customers_exclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.active_customers_exclusive(_txns(spark, tables_dir))

@@ -52,15 +52,10 @@ def visit_days(sales: DataFrame, menu: DataFrame) -> DataFrame:
 def first_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The smallest product name among each customer's sales on its first day.
 
-    The first day is a hash aggregate over all sales; only the sales of that
-    day are then compared by name, so the text comparison never runs over
-    the whole table. Unknown dates and names sort after known ones.
+    Unknown dates and names sort after known ones.
     """
-    priced = priced_sales(sales, menu)
-    first_day = priced.groupBy(F.col("customer_id").alias("_c")).agg(F.min("order_date").alias("_first"))
-    same_day = F.col("customer_id").eqNullSafe(F.col("_c")) & F.col("order_date").eqNullSafe(F.col("_first"))
-    on_first = priced.select("customer_id", "order_date", "product_name").join(first_day, same_day)
-    return on_first.groupBy("customer_id").agg(F.min("product_name").alias("product_name"))
+    order = [F.col("order_date").isNull(), "order_date", F.col("product_name").isNull(), "product_name"]
+    return pick_per_key(priced_sales(sales, menu), ["customer_id"], order, ["product_name"])
 
 
 def best_seller(sales: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
@@ -72,29 +67,13 @@ def best_seller(sales: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
 def favourite_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most bought name; ties to the name bought first, then the smaller name.
 
-    Counts per (customer, name) and the highest count per customer are hash
-    aggregates; names are compared only among each customer's tied leaders,
-    so the text comparison never runs over the whole table. Unknown first
-    dates and names sort after known ones.
+    Unknown first dates and names sort after known ones.
     """
     per_name = priced_sales(sales, menu).groupBy("customer_id", "product_name").agg(
         F.count("*").alias("times_ordered"), F.min("order_date").alias("first_bought")
     )
-    best = per_name.groupBy(F.col("customer_id").alias("_c")).agg(F.max("times_ordered").alias("_n"))
-    leaders = per_name.join(
-        best, F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("times_ordered") == F.col("_n"))
-    ).drop("_c", "_n")
-    return pick_per_key(
-        leaders,
-        ["customer_id"],
-        [
-            F.col("first_bought").isNull(),
-            F.col("first_bought"),
-            F.col("product_name").isNull(),
-            F.col("product_name"),
-        ],
-        ["product_name", "times_ordered"],
-    )
+    order = [-F.col("times_ordered"), F.col("first_bought").isNull(), "first_bought", F.col("product_name").isNull(), "product_name"]
+    return pick_per_key(per_name, ["customer_id"], order, ["product_name", "times_ordered"])
 
 
 def first_after_joining(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

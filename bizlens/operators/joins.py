@@ -6,9 +6,9 @@
 * zero-filling a spine of keys from sparse counts;
 * attaching a one-row total to every row.
 
-Broadcasts are used only behind a measured size bound: a lookup side is
-counted first and broadcast when it is small, otherwise the join is keyed
-so that both sides shuffle.
+Only one-row tables are broadcast by name. All other joins have an equality
+key, so the planner can broadcast a side that it measures as small and
+shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -20,48 +20,26 @@ from pyspark.sql import functions as F
 
 from bizlens.operators.select import pick_per_key
 
-# Rows of an interval table that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``(df or broadcast(df), broadcast?)`` after counting at most ``limit + 1`` rows."""
-    n = df.limit(limit + 1).count()
-    if n <= limit:
-        return F.broadcast(df), True
-    return df, False
-
-
 def range_join(
-    points: DataFrame,
-    intervals: DataFrame,
-    point: str,
-    lo: str,
-    hi: str,
-    how: str = "inner",
-    bucket: str = "day",
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    points: DataFrame, intervals: DataFrame, point: str, lo: str, hi: str, how: str = "inner", span: DataFrame | None = None
 ) -> DataFrame:
-    """Pair each point with every interval whose closed range ``[lo, hi]`` holds it.
-
-    A small interval table is broadcast, giving a nested-loop join that costs
-    points x intervals but no shuffle. A large one is exploded into one row
-    per ``bucket`` (day) it touches and equi-joined on the bucket with the
-    exact bounds as a join condition, so the cost grows with the overlap
-    only. ``how`` is ``inner`` or ``left`` (points matching nothing kept once,
-    with NULL interval columns).
+    """Pair each point in time with every interval whose closed range ``[lo, hi]`` holds it.
+
+    Each interval becomes one row per day that it shares with the points, and
+    rows meet on the day with the exact bounds as a further condition.
+    Intervals that end before they start hold nothing; an open end costs no
+    more than the points' own days. ``span`` is one row with the first and
+    last point, for when it can be had more cheaply than from ``points``.
+    ``how`` is ``inner`` or ``left`` (points matching nothing kept once, with
+    NULL interval columns).
     """
-    iv, small = broadcast_if_small(intervals, broadcast_limit)
-    cond = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
-    if small:
-        return points.join(iv, cond, how)
-    step = F.expr(f"interval 1 {bucket}")
-    exploded = intervals.withColumn(
-        "_ibucket", F.explode(F.sequence(F.date_trunc(bucket, F.col(lo)), F.date_trunc(bucket, F.col(hi)), step))
-    )
-    keyed = points.withColumn("_pbucket", F.date_trunc(bucket, F.col(point)))
-    joined = keyed.join(exploded, (F.col("_pbucket") == F.col("_ibucket")) & cond, how)
-    return joined.drop("_pbucket", "_ibucket")
+    ends = (points.agg(F.min(point), F.max(point)) if span is None else span).toDF("_from", "_to")
+    first = F.greatest(F.to_date(lo), F.to_date("_from"))
+    last = F.least(F.to_date(hi), F.to_date("_to"))
+    held = intervals.where((F.col(lo) <= F.col(hi))).crossJoin(F.broadcast(ends)).where(F.col("_from").isNotNull() & (first <= last))
+    days = held.withColumn("_day", F.explode(F.sequence(first, last))).drop("_from", "_to")
+    holds = (F.to_date(F.col(point)) == F.col("_day")) & (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
+    return points.join(days, holds, how).drop("_day")
 
 
 def _big(n: int):

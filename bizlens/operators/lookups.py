@@ -1,9 +1,7 @@
-"""Small lookup tables attached to every row as a map column.
+"""Names for lists of ids.
 
-A lookup such as topping id -> topping name is folded into a one-row
-DataFrame holding a single ``map`` value, which is broadcast and joined to
-the facts. Higher-order functions (``transform``, ``filter``) then translate
-whole id lists inside each row, with no explode, shuffle and regroup.
+Many rows share the same few lists, so names are looked up once per distinct
+list by ordinary joins, and each row then takes the named list of its ids.
 """
 
 from __future__ import annotations
@@ -11,31 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.operators.joins import BROADCAST_ROW_LIMIT
 
+def with_names(facts: DataFrame, ids: str, lookup: DataFrame, key: str, name: str, into: str) -> DataFrame:
+    """Add ``into``: the names of the ids in array column ``ids``, in the same order.
 
-def lookup_map(df: DataFrame, key: str, value: str, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A one-row DataFrame with column ``name``: ``map(key -> value)`` of ``df``.
-
-    Raises when ``df`` has more than ``limit`` rows: a map that large should
-    be joined, not broadcast.
+    Ids without a name are left out. A NULL list stays NULL; one without any
+    named id gives an empty array. ``key`` is unique in ``lookup``.
     """
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"lookup table has more than {limit} rows; join it instead")
-    entries = df.filter(F.col(key).isNotNull()).select(F.struct(F.col(key), F.col(value)).alias("e"))
-    return entries.agg(
-        F.coalesce(
-            F.map_from_entries(F.collect_list("e")),
-            F.map_from_entries(F.array().cast(f"array<struct<k:{_type(df, key)},v:{_type(df, value)}>>")),
-        ).alias(name)
-    )
-
-
-def _type(df: DataFrame, column: str) -> str:
-    return df.schema[column].dataType.simpleString()
-
-
-def with_lookup(facts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Attach a one-row lookup (see :func:`lookup_map`) to every fact row."""
-    return facts.crossJoin(F.broadcast(lookup))
+    lists = facts.where(F.col(ids).isNotNull()).select(F.col(ids).alias("_list")).distinct()
+    each = lists.select("_list", F.posexplode("_list").alias("_at", "_id"))
+    names = lookup.where(F.col(name).isNotNull()).select(F.col(key).alias("_id"), F.col(name).alias("_name"))
+    listed = F.transform(F.array_sort(F.collect_list(F.struct("_at", "_name"))), lambda x: x["_name"])
+    named = each.join(names, "_id").groupBy("_list").agg(listed.alias("_named"))
+    out = F.when(F.col(ids).isNotNull(), F.coalesce("_named", F.array().cast("array<string>")))
+    return facts.join(named, F.col(ids) == F.col("_list"), "left").withColumn(into, out).drop("_list", "_named")

@@ -17,7 +17,7 @@ the shuffle carries one row per transaction and map task, never the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import percent, round_half_up, round_mean
@@ -99,25 +99,38 @@ def basket_revenue_quartiles_approx(sales: DataFrame, accuracy: int = 10_000) ->
 
 
 def mean_discount(sales: DataFrame) -> DataFrame:
-    """Mean over transactions of their total exact discount, 2 dp."""
+    """Mean over transactions of their total exact discount, 2 dp; unknown totals are left out."""
     per_txn = line_amounts(sales).groupBy("txn_id").agg(F.sum("line_discount").alias("d"))
     return per_txn.agg(
-        round_mean(F.sum("d"), F.count("*"), total_scale=4, scale=2, precision=28).alias("avg_discount")
+        round_mean(F.sum("d"), F.count("d"), total_scale=4, scale=2, precision=28).alias("avg_discount")
     )
 
 
 def member_split(sales: DataFrame) -> DataFrame:
     """Distinct transactions per membership value and their share of all transactions."""
     counts = sales.groupBy("member").agg(F.count_distinct("txn_id").alias("transactions"))
-    total = sales.agg(F.count_distinct("txn_id").alias("_all"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "member", "transactions", percent(F.col("transactions"), F.col("_all")).alias("percentage")
-    )
+    everything = F.sum("transactions").over(Window.partitionBy(F.lit(0)))  # over one row per membership value
+    return counts.select("member", "transactions", percent(F.col("transactions"), everything).alias("percentage"))
+
+
+def mean_discount_rate(sales: DataFrame) -> DataFrame:
+    """Mean discount percentage, each different percentage of a transaction counted once, 2 dp."""
+    rates = sales.where("discount IS NOT NULL").select("txn_id", "discount").distinct()
+    return rates.agg(round_mean(F.sum("discount"), F.count("*"), scale=2, precision=5).alias("avg_discount"))
+
+
+def basket_revenue_quartiles_by_member(sales: DataFrame) -> DataFrame:
+    """Exact discrete quartiles of net revenue per transaction for each membership value that occurs."""
+    parts = []
+    for member in (True, False, None):
+        own = sales.where(F.col("member").eqNullSafe(F.lit(member).cast("boolean")))
+        parts.append(basket_revenue_quartiles(own).select(F.lit(member).cast("boolean").alias("member"), *QUARTILES))
+    return parts[0].union(parts[1]).union(parts[2]).where("p50 IS NOT NULL")
 
 
 def member_revenue(sales: DataFrame) -> DataFrame:
-    """Mean exact net revenue per transaction for each membership value, 2 dp."""
+    """Mean exact net revenue per transaction for each membership value, 2 dp; unknown totals are left out."""
     per_txn = line_amounts(sales).groupBy("txn_id", "member").agg(F.sum("net").alias("net"))
     return per_txn.groupBy("member").agg(
-        round_mean(F.sum("net"), F.count("*"), total_scale=4, scale=2, precision=28).alias("avg_revenue")
+        round_mean(F.sum("net"), F.count("net"), total_scale=4, scale=2, precision=28).alias("avg_revenue")
     )

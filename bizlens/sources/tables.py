@@ -13,10 +13,14 @@ and a lost executor costs at most the stage that was running.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bizlens.session import checkpoint_root
 from bizlens.sources.schemas import schema_of
@@ -26,9 +30,7 @@ def table_path(base_dir: str, name: str) -> str:
     """Location of a raw table: ``<base>/<name>.parquet`` or ``<base>/<name>``."""
     base = base_dir.rstrip("/")
     single = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(single):
-        return single
-    return f"{base}/{name}"
+    return f"{base}/{name}" if "://" not in base and not os.path.exists(single) else single
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -36,43 +38,53 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
-def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Folder of a derived table: ``<root>/tables/<name>``."""
-    return f"{(root or checkpoint_root(spark)).rstrip('/')}/tables/{name}"
+def output_path(spark: SparkSession, name: str, root: str | None = None, source: str = "") -> str:
+    """Folder of a derived table: one for each name and folder of raw tables it was made from."""
+    tag = f"-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}" if source else ""
+    return f"{(root or checkpoint_root(spark)).rstrip('/')}/tables/{name}{tag}"
 
 
-def replace_table(df: DataFrame, spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name``, replacing an earlier version, and read it back.
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet files under ``path``, or None if the folder does not exist; other errors get through."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
-    The same input always gives the same files' content, so a rerun after a
-    stop leaves an identical table. The returned DataFrame reads the stored
-    files, which cuts the lineage of what follows.
+
+def stored_table(spark: SparkSession, name: str, schema: StructType, root: str | None = None, source: str = "") -> DataFrame | None:
+    """The latest finished version of a derived table, or None if there is none."""
+    versions = read_if_written(spark, output_path(spark, name, root, source), StructType([*schema.fields, StructField("version", StringType())]))
+    latest = versions.agg(F.max("version")).first()[0] if versions is not None else None
+    return None if latest is None else versions.where(F.col("version") == latest).drop("version")
+
+
+def replace_table(df: DataFrame, spark: SparkSession, name: str, root: str | None = None, source: str = "") -> DataFrame:
+    """Store ``df`` as the latest version of table ``name`` and read it back.
+
+    Each call writes a folder of its own, so results read from an earlier
+    version stay readable and a run that stops halfway leaves that version
+    in force. The returned DataFrame reads the stored files, which cuts the
+    lineage of what follows. Old versions are left for the owner of the
+    folder to delete.
     """
-    path = output_path(spark, name, root)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{output_path(spark, name, root, source)}/version=v{time.time_ns():020d}"
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def create_table_if_absent(
-    df: DataFrame, spark: SparkSession, name: str, root: str | None = None
+    df: DataFrame, spark: SparkSession, name: str, root: str | None = None, source: str = ""
 ) -> DataFrame:
-    """Store ``df`` as table ``name`` unless it already exists; return the stored table."""
-    path = output_path(spark, name, root)
-    df.write.mode("ignore").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Store ``df`` as table ``name`` unless a version exists that has rows; return the stored table."""
+    there = stored_table(spark, name, df.schema, root, source)
+    return replace_table(df, spark, name, root, source) if there is None else there
 
 
-def append_table(df: DataFrame, spark: SparkSession, name: str, schema, root: str | None = None) -> None:
-    """Append rows to a typed table, casting them to its schema by name first."""
-    df.to(schema).write.mode("append").parquet(output_path(spark, name, root))
-
-
-def update_where(df: DataFrame, column: str, value, predicate) -> DataFrame:
-    """Return ``df`` with ``column`` set to ``value`` on rows where ``predicate`` holds.
-
-    Parquet tables are immutable, so an in-place update becomes a projection
-    that is written to a new table; rows where the predicate is NULL keep
-    their value, as in SQL's ``UPDATE ... WHERE``.
-    """
-    value_col = value if hasattr(value, "_jc") else F.lit(value)
-    return df.withColumn(column, F.when(predicate, value_col).otherwise(F.col(column)))
+def append_table(df: DataFrame, spark: SparkSession, name: str, schema: StructType, root: str | None = None, source: str = "") -> DataFrame:
+    """Store table ``name`` with further rows, cast to its schema by name; return the new version."""
+    there = stored_table(spark, name, schema, root, source)
+    rows = df.to(schema)
+    return replace_table(rows if there is None else there.unionByName(rows), spark, name, root, source)

@@ -14,13 +14,14 @@ at the first unfinished batch without losing or doubling input rows.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bizlens.session import checkpoint_root
+from bizlens.sources.tables import read_if_written
 
 
 class ChangeLog:
@@ -35,18 +36,22 @@ class ChangeLog:
         tag = hashlib.sha1(source.encode()).hexdigest()[:12]
         base = f"{(root or checkpoint_root(spark)).rstrip('/')}/streams/{name}-{tag}"
         self.spark = spark
+        self.base = base
         self.updates = f"{base}/updates"
         self.checkpoint = f"{base}/checkpoint"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.updates}/batch_id={batch_id}")
 
-    def run(self, updates: DataFrame, query_name: str) -> None:
-        """Process everything available now, then stop (resumable from the checkpoint)."""
+    def run(self, updates: DataFrame, query_name: str, write: Callable[[DataFrame, int], None] | None = None) -> None:
+        """Process everything available now, then stop (resumable from the checkpoint).
+
+        ``write`` takes each micro-batch and its id in place of :meth:`write_batch`.
+        """
         query = (
             updates.writeStream.queryName(query_name)
             .outputMode("update")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(write or self.write_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -57,9 +62,8 @@ class ChangeLog:
         """The latest value of every key across all written batches (``ddl``: the row schema)."""
         schema = StructType.fromDDL(ddl)
         fields = [f.name for f in schema.fields if f.name not in keys]
-        try:
-            log = self.spark.read.parquet(self.updates)
-        except Exception:
+        log = read_if_written(self.spark, self.updates, StructType([*schema.fields, StructField("batch_id", LongType())]))
+        if log is None:  # no batch was ever written
             return self.spark.createDataFrame([], schema)
         latest = log.groupBy(*keys).agg(
             F.max_by(F.struct(*fields), F.col("batch_id")).alias("_v")

@@ -1,9 +1,8 @@
 """Streaming jobs: keep summaries current while raw rows arrive, late and repeated ones included.
 
-Each job reads a raw table as a stream, maintains a keyed aggregate in
-Spark's state store, writes the changed keys of every micro-batch to a
-change log (see :mod:`bizlens.streaming.changelog`) and returns the current
-table. Run again, a job resumes from its checkpoint and processes only new
+Each job reads a raw table as a stream, writes the changed keys of every
+micro-batch to a change log (see :mod:`bizlens.streaming.changelog`) and
+returns the current table. Run again, a job resumes from its checkpoint and processes only new
 files. Once all input has been read the result equals the batch analysis.
 """
 
@@ -11,65 +10,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from bizlens.clickstream import analyses as click
+from bizlens.functions.dates import hour_start
 from bizlens.ledger.analyses import signed_amount
-from bizlens.operators.lookups import lookup_map, with_lookup
-from bizlens.sources.tables import read_table
+from bizlens.sources.schemas import schema_of
+from bizlens.sources.tables import read_table, replace_table
 from bizlens.streaming.changelog import ChangeLog
-from bizlens.streaming.sources import source_path, stream_table
+from bizlens.streaming.sources import FILES_PER_BATCH, source_path, stream_table
 
-# Lateness bounds that make the state evictable, for input known to arrive
-# at most this late: events against the latest event time seen, transactions
-# from their month to the latest month seen. The jobs default to no bound,
-# which counts every row however late it arrives.
-EVENT_LATENESS = "4 days"
-TXN_MONTH_LATENESS = "62 days"
-
-
-def _mode(lateness: str | None) -> str:
-    return "all" if lateness is None else lateness.replace(" ", "")
-
-
-def hourly_order_volume_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def hourly_order_volume_stream(
+    spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Items per calendar hour, counted as ``customer_orders`` rows arrive.
 
     ``root`` is the folder for the checkpoint and change log (default: the
     session's shared checkpoint folder), as for the other stream jobs.
     """
-    items = stream_table(spark, tables_dir, "customer_orders")
-    hour = F.date_trunc("hour", "order_time").cast("timestamp_ntz")
-    counts = items.groupBy(hour.alias("hour")).agg(F.count("*").alias("pizzas_ordered"))
+    items = stream_table(spark, tables_dir, "customer_orders", files_per_batch)
+    counts = items.groupBy(hour_start("order_time").alias("hour")).agg(F.count("*").alias("pizzas_ordered"))
     log = ChangeLog(spark, "hourly_order_volume", source_path(tables_dir, "customer_orders"), root)
     log.run(counts, "hourly_order_volume_stream")
     return log.current(["hour"], "hour timestamp_ntz, pizzas_ordered bigint")
 
 
 def closing_balance_stream(
-    spark: SparkSession, tables_dir: str, lateness: str | None = None, root: str | None = None
+    spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Monthly net deposits and closing figures per customer, kept current as transactions arrive.
 
-    The state holds one sum per customer and month. By default every
-    transaction counts however late it arrives, so month state is kept. Given
-    ``lateness`` (for example ``TXN_MONTH_LATENESS``), a month's state is
-    evicted once the watermark has passed it by that much, and rows arriving
-    later than that are dropped.
+    The state holds one sum per customer and month, and every transaction
+    counts however late it arrives.
     """
-    txns = stream_table(spark, tables_dir, "customer_transactions")
-    signed = txns.select(
-        "customer_id",
-        F.trunc("txn_date", "month").alias("txn_month"),
-        signed_amount().alias("amt"),
-    ).filter(F.col("amt").isNotNull())
-    timed = signed.withColumn("_month_ts", F.col("txn_month").cast("timestamp"))
-    if lateness is not None:
-        timed = timed.withWatermark("_month_ts", lateness)
-    sums = timed.groupBy("customer_id", "_month_ts", "txn_month").agg(F.sum("amt").alias("net_deposits"))
-    log = ChangeLog(
-        spark, f"monthly_net-{_mode(lateness)}", source_path(tables_dir, "customer_transactions"), root
-    )
-    log.run(sums.drop("_month_ts"), "closing_balance_stream")
+    txns = stream_table(spark, tables_dir, "customer_transactions", files_per_batch)
+    signed = txns.select("customer_id", F.trunc("txn_date", "month").alias("txn_month"), signed_amount().alias("amt")).filter("amt IS NOT NULL")
+    sums = signed.groupBy("customer_id", "txn_month").agg(F.sum("amt").alias("net_deposits"))
+    log = ChangeLog(spark, "monthly_net_by_customer", source_path(tables_dir, "customer_transactions"), root)
+    log.run(sums, "closing_balance_stream")
     net = log.current(
         ["customer_id", "txn_month"],
         "customer_id bigint, txn_month date, net_deposits bigint",
@@ -83,65 +61,38 @@ def closing_balance_stream(
     )
 
 
-VISIT_STATE = (
-    "visit_id string, _day timestamp, cookie_id string, visit_start_time timestamp_ntz, page_views bigint, "
-    "cart_adds bigint, purchase int, impression bigint, click bigint, "
-    "cart array<struct<sequence_number:int,page_id:int>>"
+VISIT_ROW = (
+    "visit_id string, cookie_id string, visit_start_time timestamp_ntz, page_views bigint, cart_adds bigint, "
+    "purchase int, impression bigint, click bigint, cart_products string"
 )
+EVENT_BUCKETS = 64
 
 
 def visit_summary_stream(
-    spark: SparkSession, tables_dir: str, lateness: str | None = None, root: str | None = None
+    spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Per-visit summary kept current while clickstream events arrive.
-
-    The state store holds partial summaries per visit and event day (counts,
-    earliest event, purchase flag, cart adds with their sequence numbers).
-    Reading the current table merges a visit's days, which is exact because
-    every part is a sum, a minimum, a maximum or a list. Owners, campaigns
-    and page names are static lookups attached when the table is read.
-
-    By default every event counts however late it arrives: repeats (same
-    visit and sequence number) are recognised against every key seen, and no
-    state is evicted. Given ``lateness`` (for example ``EVENT_LATENESS``),
-    repeat keys and day summaries are evicted once the watermark has passed
-    them, which bounds the state, and events arriving later are dropped.
-    """
-    events = stream_table(spark, tables_dir, "web_events")
-    timed = events.withColumn("_et", F.col("event_time").cast("timestamp"))
-    if lateness is None:
-        unique = timed.dropDuplicates(["visit_id", "sequence_number"])
-    else:
-        unique = timed.withWatermark("_et", lateness).dropDuplicatesWithinWatermark(["visit_id", "sequence_number"])
-    t = F.col("event_type")
-    per_day = unique.groupBy("visit_id", F.window("_et", "1 day").alias("_w")).agg(
-        F.min("cookie_id").alias("cookie_id"),
-        F.min("event_time").alias("visit_start_time"),
-        F.count_if(t == click.PAGE_VIEW).alias("page_views"),
-        F.count_if(t == click.CART_ADD).alias("cart_adds"),
-        F.max((t == click.PURCHASE).cast("int")).alias("purchase"),
-        F.count_if(t == click.IMPRESSION).alias("impression"),
-        F.count_if(t == click.CLICK).alias("click"),
-        F.collect_list(F.when(t == click.CART_ADD, F.struct("sequence_number", "page_id"))).alias("cart"),
-    )
-    log = ChangeLog(spark, f"visits_by_day-{_mode(lateness)}", source_path(tables_dir, "web_events"), root)
-    log.run(per_day.withColumn("_day", F.col("_w.start")).drop("_w"), "visit_summary_stream")
-    parts = log.current(["visit_id", "_day"], VISIT_STATE)
-    visits = parts.groupBy("visit_id").agg(
-        F.min("cookie_id").alias("cookie_id"),
-        F.min("visit_start_time").alias("visit_start_time"),
-        *[F.sum(c).cast("bigint").alias(c) for c in ("page_views", "cart_adds", "impression", "click")],
-        F.max("purchase").alias("purchase"),
-        F.flatten(F.collect_list("cart")).alias("cart"),
-    )
+    """Per-visit summary kept current while clickstream events arrive, stored as ``visits``.
 
+    Each micro-batch adds its events to a store cut into buckets of visits,
+    then sums up anew the visits that it touched, copies and late events
+    included. The stream itself keeps no state, so nothing has to be dropped
+    to bound it. Owners and campaigns are attached when the table is read.
+    """
+    log = ChangeLog(spark, "visits_by_batch", source_path(tables_dir, "web_events"), root)
     pages = read_table(spark, tables_dir, "page_hierarchy")
-    names = lookup_map(pages, "page_id", "page_name", "_names")
-    ordered = F.transform(F.array_sort("cart"), lambda c: F.col("_names")[c["page_id"]])
-    listed = F.array_join(ordered, ", ")
-    rolled = with_lookup(visits, names).withColumn(
-        "cart_products", F.when(F.size(F.filter(ordered, lambda n: n.isNotNull())) > 0, listed)
-    )
+    schema = StructType([*schema_of("web_events").fields, StructField("bucket", IntegerType()), StructField("batch_id", LongType())])
+
+    def rebuild(batch: DataFrame, batch_id: int) -> None:
+        dealt = batch.withColumn("bucket", F.pmod(F.xxhash64("visit_id"), F.lit(EVENT_BUCKETS)).cast("int"))
+        path = f"{log.base}/events/batch_id={batch_id}"
+        dealt.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        session = batch.sparkSession
+        stored = session.read.schema(schema).parquet(f"{log.base}/events").where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select("bucket", "visit_id").distinct()
+        log.write_batch(click.visit_rollup(stored.join(touched, ["bucket", "visit_id"], "left_semi"), pages), batch_id)
+
+    log.run(stream_table(spark, tables_dir, "web_events", files_per_batch), "visit_summary_stream", rebuild)
     users = read_table(spark, tables_dir, "web_users")
     campaigns = read_table(spark, tables_dir, "campaign_identifier")
-    return click.attach_owner_and_campaign(rolled, users, campaigns)
+    visits = click.attach_owner_and_campaign(log.current(["visit_id"], VISIT_ROW), users, campaigns)
+    return replace_table(visits, spark, "visits", root, source=tables_dir)

@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.sources.schemas import schema_of
+from bizlens.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Files taken in by one micro-batch unless a job says otherwise.
+FILES_PER_BATCH = 1000
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream table ``name`` from ``<base>/<name>.parquet`` or a folder ``<base>/<name>``.
 
     New files landing in the folder are picked up in the order they arrive,
@@ -18,9 +23,10 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     base = base_dir.rstrip("/")
     reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
     single = f"{base}/{name}.parquet"
-    if os.path.isfile(single):
+    path = table_path(base, name)
+    if path == single and not os.path.isdir(single):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-    return reader.parquet(f"{base}/{name}")
+    return reader.parquet(path)
 
 
 def source_path(base_dir: str, name: str) -> str:

@@ -62,7 +62,7 @@ def pro_to_basic_downgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated 2020 payments with upgrade credits; stored as ``payments``, replacing any earlier table."""
-    return replace_table(A.payment_schedule(_subs(spark, tables_dir)), spark, "payments")
+    return replace_table(A.payment_schedule(_subs(spark, tables_dir)), spark, "payments", source=tables_dir)
 
 
 def monthly_plan_starts(spark: SparkSession, tables_dir: str) -> DataFrame:

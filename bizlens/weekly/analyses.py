@@ -140,7 +140,9 @@ def tag_periods(clean: DataFrame, periods: Sequence[tuple], key_names: Sequence[
         ]
     )
     hits = F.filter(structs, lambda s: F.col("week_date").between(s["_lo"], s["_hi"]))
-    return clean.withColumn("_p", F.explode(hits)).select(
+    # a plain range on the date is applied before the rows are deduplicated
+    near = clean.where(F.col("week_date").between(min(p[-2] for p in periods), max(p[-1] for p in periods)))
+    return near.withColumn("_p", F.explode(hits)).select(
         "*", *[F.col("_p")[n].alias(n) for n in key_names]
     ).drop("_p")
 

@@ -15,7 +15,7 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct weekly rows with dates, calendar parts, decoded segments and mean sale; stored as ``clean_weekly_sales``."""
-    return replace_table(clean(spark, tables_dir), spark, "clean_weekly_sales")
+    return replace_table(clean(spark, tables_dir), spark, "clean_weekly_sales", source=tables_dir)
 
 
 def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,30 +104,28 @@ def test_weekly_cleaning_decodes_segments(spark):
     assert (growth.before_sales, growth.after_sales, growth.percentage_growth) == (10, 110, Decimal("1000.00"))
 
 
-def test_range_join_bucketed_path_equals_broadcast_path(spark):
+def test_range_join_holds_bounds_gaps_and_odd_intervals(spark):
     from bizlens.operators.joins import range_join
 
-    # made-up campaign windows: overlapping, a gap and a midday boundary
+    # made-up campaign windows: overlapping, a gap, a midday boundary, one that ends before it starts, one without end
     iv = spark.createDataFrame(
         [
             ("a", dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 10, 12)),
             ("b", dt.datetime(2020, 1, 5), dt.datetime(2020, 1, 20)),
             ("c", dt.datetime(2020, 2, 1), dt.datetime(2020, 2, 2)),
+            ("d", dt.datetime(2020, 1, 30), dt.datetime(2020, 1, 1)),
+            ("e", dt.datetime(2020, 1, 26), dt.datetime(9999, 12, 31)),
         ],
         "name string, s timestamp_ntz, e timestamp_ntz",
     )
     pts = spark.createDataFrame(
-        [(1, dt.datetime(2020, 1, 10, 11)), (2, dt.datetime(2020, 1, 10, 13)), (3, dt.datetime(2020, 1, 25)), (4, None)],
+        [(1, dt.datetime(2020, 1, 10, 11)), (2, dt.datetime(2020, 1, 10, 13)), (3, dt.datetime(2020, 1, 25)), (4, None), (5, dt.datetime(2021, 1, 1))],
         "id int, t timestamp_ntz",
     )
-    for how in ("inner", "left"):
-        small = sorted(tuple(r) for r in range_join(pts, iv, "t", "s", "e", how=how).select("id", "name").collect())
-        large = sorted(
-            tuple(r)
-            for r in range_join(pts, iv, "t", "s", "e", how=how, broadcast_limit=0).select("id", "name").collect()
-        )
-        assert small == large, how
-    assert small == [(1, "a"), (1, "b"), (2, "b"), (3, None), (4, None)]
+    pairs = lambda how, p: sorted((tuple(r) for r in range_join(p, iv, "t", "s", "e", how=how).select("id", "name").collect()), key=str)
+    assert pairs("inner", pts) == [(1, "a"), (1, "b"), (2, "b"), (5, "e")]
+    assert pairs("left", pts) == [(1, "a"), (1, "b"), (2, "b"), (3, None), (4, None), (5, "e")]
+    assert pairs("inner", pts.where("id = 4")) == []
 
 
 def test_first_per_key_matches_pick_per_key(spark):

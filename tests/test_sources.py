@@ -11,10 +11,8 @@ from bizlens.sources.checks import split_by_rules, violations
 from bizlens.sources.tables import (
     append_table,
     create_table_if_absent,
-    output_path,
     read_table,
     replace_table,
-    update_where,
 )
 
 
@@ -28,15 +26,19 @@ def test_replace_create_and_append_round_trip(spark):
     assert [tuple(r) for r in stored.collect()] == [(3, "c")]
     kept = create_table_if_absent(first, spark, "t", root)
     assert [tuple(r) for r in kept.collect()] == [(3, "c")]
-    append_table(spark.createDataFrame([("d", 4)], "v string, k long"), spark, "t", first.schema, root)
-    back = spark.read.parquet(output_path(spark, "t", root))
-    assert sorted(tuple(r) for r in back.collect()) == [(3, "c"), (4, "d")]
+    more = append_table(spark.createDataFrame([("d", 4)], "v string, k long"), spark, "t", first.schema, root)
+    assert sorted(tuple(r) for r in more.collect()) == [(3, "c"), (4, "d")]
+    assert [tuple(r) for r in stored.collect()] == [(3, "c")]
+
 
+def test_a_stored_result_outlives_later_runs_on_other_tables(spark, data_root):
+    from bizlens.clickstream import jobs
 
-def test_update_where_leaves_unknown_rows_alone(spark):
-    df = spark.createDataFrame([(1, "x"), (None, "y"), (3, "z")], "k int, v string")
-    out = update_where(df, "v", "hit", F.col("k") > 2)
-    assert [r.v for r in out.orderBy(F.col("v")).collect()] == ["hit", "x", "y"]
+    small = jobs.product_funnel(spark, f"{data_root}/sf0.001")
+    before = sorted(tuple(r) for r in small.collect())
+    other = jobs.product_funnel(spark, f"{data_root}/sf0.01")
+    assert sorted(tuple(r) for r in small.collect()) == before
+    assert sorted(tuple(r) for r in other.collect()) != before
 
 
 def test_checks_pass_unknown_and_quarantine_failures(spark):

@@ -45,18 +45,24 @@ def test_stream_resumes_and_ends_equal_to_batch(spark, data_root, folder, job, t
     root, slices = _land(tables_dir, table, 6)
     run = getattr(jobs, job)
     _drop(root, table, slices, 0, 3)
-    first = run(spark, root)
+    first = run(spark, root, files_per_batch=1)
     assert first.count() > 0
     _drop(root, table, slices, 3, 6)
-    final = run(spark, root)
+    final = run(spark, root, files_per_batch=2)
     assert_same(final, expected_sql(domain)[batch], tables_dir)
     again = run(spark, root)
     assert_same(again, expected_sql(domain)[batch], tables_dir)
 
 
-def test_bounded_state_mode_counts_rows_within_the_bound(spark, tables_dir):
-    # the sf0.01 events arrive less than three days late, inside the bound
-    root, slices = _land(tables_dir, "web_events", 4)
-    _drop(root, "web_events", slices, 0, 4)
-    out = jobs.visit_summary_stream(spark, root, lateness=jobs.EVENT_LATENESS)
-    assert_same(out, expected_sql("clickstream")["visit_summary"], tables_dir)
+def test_a_damaged_log_is_an_error_and_an_absent_one_is_empty(spark):
+    from bizlens.streaming.changelog import ChangeLog
+
+    log = ChangeLog(spark, "counts", "made-up", tempfile.mkdtemp(prefix="log-"))
+    assert log.current(["k"], "k int, n bigint").collect() == []
+    log.write_batch(spark.createDataFrame([(1, 2)], "k int, n bigint"), 0)
+    assert [tuple(r) for r in log.current(["k"], "k int, n bigint").collect()] == [(1, 2)]
+    os.makedirs(f"{log.updates}/batch_id=1")
+    with open(f"{log.updates}/batch_id=1/part-0.parquet", "wb") as out:
+        out.write(b"damaged on purpose for this test")
+    with pytest.raises(Exception, match="part-0.parquet|not a Parquet file"):
+        log.current(["k"], "k int, n bigint").collect()
