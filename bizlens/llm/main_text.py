@@ -2,8 +2,10 @@
 
 A page is read as a sequence of text blocks and the tags between them. Words
 score by the elements around them, tags by their name, and one linear scan
-finds the contiguous region with the highest sum. Blocks of that region whose
-own words score negative, such as an advert inside an article, are left out.
+finds the contiguous region with the highest sum. The region then takes in the
+rest of the element that holds it, so that an advert in an article does not cut
+off what follows. Blocks whose own words score negative, such as that advert,
+are left out.
 
 The scores are log-odds learned from labelled pages: pages that mark their
 main text with ``article`` or ``main`` show which elements and tags occur
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import html
 import math
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -50,10 +53,16 @@ STRONGEST = 6.0
 
 @dataclass
 class Block:
-    """Text between two dividing tags, the marks of the elements around it and the tags before it."""
+    """Text between two dividing tags, with what surrounds it.
+
+    ``marks`` are the names, classes, ids and roles of the elements around
+    it, ``path`` tells these elements apart, outermost first and without
+    ``html`` and ``body``, and ``tags`` are the tags since the last block.
+    """
 
     text: str
     marks: frozenset[str]
+    path: tuple[int, ...]
     tags: list[str]
 
 
@@ -67,7 +76,7 @@ def _marks(name: str, attributes: str) -> frozenset[str]:
 
 def read_blocks(page: str) -> Iterator[Block]:
     """Text blocks in page order, character references decoded and white space made single."""
-    around: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    around: list[tuple[str, frozenset[str], tuple[int, ...]]] = [("", frozenset(), ())]
     parts: list[str] = []
     tags: list[str] = []
     at, size = 0, len(page)
@@ -76,7 +85,7 @@ def read_blocks(page: str) -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            out = Block(text, around[-1][1], tags.copy())
+            out = Block(text, *around[-1][1:], tags.copy())
             tags.clear()
             return out
 
@@ -101,7 +110,8 @@ def read_blocks(page: str) -> Iterator[Block]:
             end = HIDDEN_END[name].search(page, at)
             at = end.end() if end else size
         elif name not in VOID and name != "p" and (name not in INLINE or "=" in token[3] and name == "span"):
-            around.append((name, around[-1][1] | _marks(name, token[3])))
+            _, marks, path = around[-1]
+            around.append((name, marks | _marks(name, token[3]), path if name in ("html", "body") else (*path, at)))
     parts.append(page[at:])
     if done := block():
         yield done
@@ -164,21 +174,22 @@ def train_scores(pages: DataFrame, html_column: str = "html", training_rows: int
 
 def main_text(page: str, scores: dict[tuple[str, str], float]) -> str:
     """Text of the best region of a page; empty if no word scores above zero."""
-    kept: list[tuple[float, float, str]] = []
-    for b in read_blocks(page):
-        known = [scores["word", m] for m in b.marks if ("word", m) in scores]
-        word = min(known, default=1.0)
-        tags = sum(min(0.0, scores.get(("tag", t), 0.0)) for t in b.tags)
-        kept.append((tags, word * (b.text.count(" ") + 1), b.text))
+    found = list(read_blocks(page))
+    words = []
     best, start, end, total, since = 0.0, 0, 0, 0.0, 0
-    for k, (tags, words, _) in enumerate(kept):
-        total += tags
+    for k, b in enumerate(found):
+        known = [scores["word", m] for m in b.marks if ("word", m) in scores]
+        words.append(min(known, default=1.0) * (b.text.count(" ") + 1))
+        total += sum(min(0.0, scores.get(("tag", t), 0.0)) for t in b.tags)
         if total <= 0:
             total, since = 0.0, k
-        total += words
+        total += words[k]
         if total > best:
             best, start, end = total, since, k + 1
-    return " ".join(text for _, words, text in kept[start:end] if words > 0)
+    region = [b.path for b, w in zip(found[start:end], words[start:end]) if w > 0]
+    whole = os.path.commonprefix(region)
+    inside = lambda k, b: start <= k < end or whole and b.path[: len(whole)] == whole
+    return " ".join(b.text for k, b in enumerate(found) if words[k] > 0 and inside(k, b))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", scores: dict[tuple[str, str], float] | None = None) -> DataFrame:

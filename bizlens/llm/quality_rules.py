@@ -43,6 +43,8 @@ def repeated_words(words: Words, hashes: np.ndarray, size: int = 3) -> np.ndarra
     covered = np.zeros(len(hashes), bool)
     runs = windows(hashes, size)
     whole = np.flatnonzero(text[: len(runs)] == text[size - 1 :]) if len(runs) else np.zeros(0, np.int64)
+    if not len(whole):
+        return covered
     keys = mix(runs[whole] + text[whole].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     order = np.argsort(keys)
     same = np.concatenate([[False], keys[order][1:] == keys[order][:-1], [False]])

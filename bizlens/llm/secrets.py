@@ -30,8 +30,9 @@ SIZE = len(ALPHABET)
 LEAST_RANDOM = 16
 #: Log-likelihood ratio per character pair, in nats, from which a string counts as random.
 LEAST_RATIO = 1.0
-#: Pairs of each kind assumed beforehand, so that rare and absent samples leave usable models.
-SMOOTHING = {"random": 20.0, "ordinary": 1.0}
+#: Pairs per character assumed beforehand: for random strings spread evenly, for
+#: ordinary ones as often as each character occurs. Few samples leave usable models.
+SMOOTHING = {"random": 20.0 * SIZE, "ordinary": 5.0}
 
 _CODES = np.full(256, SIZE, np.int64)
 _CODES[np.frombuffer(ALPHABET, np.uint8)] = np.arange(SIZE)
@@ -74,7 +75,9 @@ def fit_ratio(pairs: np.ndarray, random: np.ndarray, ordinary: np.ndarray) -> np
     for kind, counts in (("random", random), ("ordinary", ordinary)):
         table = np.zeros((SIZE + 1) ** 2)
         table[pairs] = counts
-        table = table.reshape(SIZE + 1, SIZE + 1)[:SIZE, :SIZE] + SMOOTHING[kind]
+        table = table.reshape(SIZE + 1, SIZE + 1)[:SIZE, :SIZE]
+        single = table.sum(axis=0) + 1 if kind == "ordinary" else np.ones(SIZE)
+        table = table + SMOOTHING[kind] * single / single.sum()
         logs.append(np.log(table / table.sum(axis=1, keepdims=True)))
     ratio = np.zeros((SIZE + 1, SIZE + 1))
     ratio[:SIZE, :SIZE] = logs[0] - logs[1]
