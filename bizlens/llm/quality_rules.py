@@ -127,7 +127,7 @@ def covariance_determinant(vectors: DataFrame, core: float = 0.75) -> DataFrame:
     ``vectors`` has ``pool`` and the coordinates ``x0`` to ``x4``.
     """
     x = [F.col(f"x{i}") for i in range(DIMENSIONS)]
-    middle = vectors.groupBy("pool").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(x)])
+    middle = stage(vectors.groupBy("pool").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(x)]), "medians")
     gaps = vectors.join(middle, "pool").groupBy("pool").agg(
         F.array(*[F.first(f"m{i}") for i in range(DIMENSIONS)]).alias("centre"),
         *[F.percentile_approx(F.abs(c - F.col(f"m{i}")), 0.5, 1000).alias(f"g{i}") for i, c in enumerate(x)],
