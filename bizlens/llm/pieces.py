@@ -10,8 +10,9 @@ the one of least cost in the tropical semiring, and it is the segmentation
 that byte-pair merging gives. Arcs between pieces are worked out when a text
 first needs them.
 
-No piece goes on after a mark that follows another character, so words are
-composed one by one and the paths of recent words are kept.
+A text falls apart wherever no piece holds the two neighbouring characters:
+before the mark of each word, and often before punctuation. Such parts are
+composed one by one, and the paths of recent ones are kept.
 """
 
 from __future__ import annotations
@@ -51,18 +52,25 @@ class PieceTransducer:
         self.longest = max(map(len, self.ids), default=1)
         if any(MARK in x.lstrip(MARK) for x in self.ids):
             raise ValueError(f"{path}: pieces that span words are not supported")
+        self.joined = {x[k : k + 2] for x in self.ids for k in range(len(x) - 1)}
         self.arcs: dict[tuple[str, str], bool] = {}
         self.paths: dict[str, list[int]] = {}
 
     def merge(self, text: str) -> list[str]:
         """Join neighbouring parts of ``text``, best-scored piece first and leftmost first, while any can be."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda k: (self.scores.get(parts[k] + parts[k + 1], -math.inf), -k))
-            joined = parts[best] + parts[best + 1]
-            if joined not in self.scores:
+        parts, score, never = list(text), self.scores.get, -math.inf
+        gains = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while gains:
+            gain = max(gains)
+            if gain == never:
                 break
-            parts[best : best + 2] = [joined]
+            k = gains.index(gain)
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del gains[k]
+            if k:
+                gains[k - 1] = score(parts[k - 1] + parts[k], never)
+            if k < len(gains):
+                gains[k] = score(parts[k] + parts[k + 1], never)
         return parts
 
     def open(self, a: str, b: str) -> bool:
@@ -91,6 +99,19 @@ class PieceTransducer:
             end -= len(piece)
         return out[::-1]
 
+    def path_of(self, word: str) -> list[int]:
+        """The path through a word, put together from its independent parts."""
+        joined, paths, out, at = self.joined, self.paths, [], 0
+        for k in range(1, len(word) + 1):
+            if k == len(word) or word[k - 1 : k + 1] not in joined:
+                part = word[at:k]
+                path = paths.get(part)
+                if path is None:
+                    path = paths[part] = self.shortest_path(part)
+                out += path
+                at = k
+        return out
+
     def encode(self, text: str) -> list[int]:
         """Piece ids of a text; an empty text has none."""
         if not text:
@@ -112,7 +133,8 @@ class PieceTransducer:
             if path is None:
                 if len(self.paths) >= TABLE_ROWS:
                     self.paths.clear()
-                path = self.paths[word] = self.shortest_path(word)
+                path = self.path_of(word)
+                self.paths[word] = path
             out += path
         return out
 
