@@ -49,10 +49,15 @@ class PieceTransducer:
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == p.UNKNOWN)
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type in (p.NORMAL, p.USER_DEFINED)}
         self.scores = {p.piece: p.score for p in model.pieces if p.type in (p.NORMAL, p.USER_DEFINED)}
-        self.longest = max(map(len, self.ids), default=1)
         if any(MARK in x.lstrip(MARK) for x in self.ids):
             raise ValueError(f"{path}: pieces that span words are not supported")
         self.joined = {x[k : k + 2] for x in self.ids for k in range(len(x) - 1)}
+        # Lengths of the pieces that merging can reach, longest first, by their last two characters.
+        self.reached = {x for x in self.ids if len(x) > 1 and self.merge(x) == [x]}
+        sizes: dict[str, set[int]] = {}
+        for x in self.reached:
+            sizes.setdefault(x[-2:], set()).add(len(x))
+        self.sizes = {end: sorted(lengths, reverse=True) for end, lengths in sizes.items()}
         self.arcs: dict[tuple[str, str], bool] = {}
         self.paths: dict[str, list[int]] = {}
 
@@ -74,23 +79,29 @@ class PieceTransducer:
         return parts
 
     def open(self, a: str, b: str) -> bool:
-        """Whether piece ``b`` may follow piece ``a``, which is empty at the start of a word."""
-        key = (a, b)
-        if key not in self.arcs:
-            if len(self.arcs) >= 4 * TABLE_ROWS:
-                self.arcs.clear()
-            self.arcs[key] = self.merge(a + b) == ([a, b] if a else [b])
-        return self.arcs[key]
+        """Whether piece ``b`` may follow piece ``a``."""
+        if len(self.arcs) >= 4 * TABLE_ROWS:
+            self.arcs.clear()
+        out = self.arcs[a, b] = self.merge(a + b) == [a, b]
+        return out
 
     def shortest_path(self, word: str) -> list[int]:
-        """Ids along the one open path through ``word``."""
-        last = [""]
+        """Ids along the one open path through ``word``.
+
+        Exactly one piece ends the open path to each position; where no
+        longer piece does, it is the character itself.
+        """
+        last, arcs, reached = [""], self.arcs, self.reached
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in self.ids or end - start == 1) and self.open(last[start], piece) and (not start or self.open("", piece)):
-                    break
-            last.append(piece)
+            found = word[end - 1]
+            for size in self.sizes.get(word[end - 2 : end], ()) if end > 1 else ():
+                if size <= end and (piece := word[end - size : end]) in reached:
+                    before = last[end - size]
+                    known = not before or arcs.get((before, piece))
+                    if known or known is None and self.open(before, piece):
+                        found = piece
+                        break
+            last.append(found)
         out: list[int] = []
         end = len(word)
         while end:
