@@ -1,8 +1,9 @@
 """Token ids of whole texts by a public tokenizer, each different word encoded once.
 
 A tokenizer never merges across a single space between two visible
-characters, so a text can be cut there. Natural text repeats its words, and a
-table of their ids turns most of the work into look-ups.
+characters, nor between a letter or digit and a full stop or comma, nor across
+a single line break, so a text can be cut there. Natural text repeats its words,
+and a table of their ids turns most of the work into look-ups.
 """
 
 from __future__ import annotations
@@ -30,13 +31,38 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.lead = " " if keeps_spaces else ""
         self.table: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _cut(self, word: str) -> list[str]:
+        """The parts of a word that the tokenizer encodes independently of each other."""
+        lines = word.split("\n")
+        if len(lines) > 1 and any(not x or x[0].isspace() or x[-1].isspace() for x in lines):
+            return [self.lead + word]
+        out = []
+        for k, line in enumerate(lines):
+            out += ["\n"] * (k > 0)
+            core = line.rstrip(".,")
+            lead = "" if k else self.lead
+            if core and core[-1].isascii() and core[-1].isalnum():
+                out += [lead + core, line[len(core) :]]
+            else:
+                out.append(lead + line)
+        return out
+
+    def _learn(self, words: list[str]) -> None:
+        cut = [self._cut(w) for w in words]
+        new = [p for p in {p for parts in cut for p in parts} if p not in self.parts]
+        self.parts.update(zip(new, self._ids(new)))
+        self.table.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in zip(words, cut))
+
     def encode(self, text: str) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ") if self.lead else text.replace("\n", " ").split(" ")
+        if not self.lead:  # such vocabularies hold lower case only
+            text = text.encode().lower().decode().replace("\n", " ")
+        first, *rest = text.split(" ")
         if not self.lead:
             first, rest = "", [first, *rest]
         new = [w for w in set(rest) if w not in self.table]
@@ -45,8 +71,9 @@ class WordEncoder:
         if new:
             if len(self.table) + len(new) > TABLE_ROWS:
                 self.table.clear()
+                self.parts.clear()
                 new = list(set(rest))
-            self.table.update(zip(new, self._ids([self.lead + w for w in new])))
+            self._learn(new)
         head = self._ids([first])[0] if first else b""
         return head + b"".join(map(self.table.__getitem__, rest))
 
