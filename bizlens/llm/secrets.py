@@ -28,8 +28,8 @@ LEAST_VALUE = 12
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET)
 LEAST_RANDOM = 16
-#: Log-likelihood ratio per character pair, in nats, from which a string counts as random.
-LEAST_RATIO = 1.0
+#: Both kinds of string use these between their parts, so pairs with them say nothing.
+JOINERS = [ALPHABET.index(c) for c in b"+/_=-"]
 #: Pairs per character assumed beforehand: for random strings spread evenly, for
 #: ordinary ones as often as each character occurs. Few samples leave usable models.
 SMOOTHING = {"random": 20.0 * SIZE, "ordinary": 5.0}
@@ -70,8 +70,12 @@ def _samples(batches):
 
 
 def fit_ratio(pairs: np.ndarray, random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of each character pair between random and ordinary strings."""
-    logs = []
+    """Log-likelihood ratio of each character pair between random and ordinary strings.
+
+    Ratios are counted from the middle between the means that the two models
+    expect of their own strings, so a string whose mean is positive is random.
+    """
+    logs, weights = [], []
     for kind, counts in (("random", random), ("ordinary", ordinary)):
         table = np.zeros((SIZE + 1) ** 2)
         table[pairs] = counts
@@ -79,8 +83,13 @@ def fit_ratio(pairs: np.ndarray, random: np.ndarray, ordinary: np.ndarray) -> np
         single = table.sum(axis=0) + 1 if kind == "ordinary" else np.ones(SIZE)
         table = table + SMOOTHING[kind] * single / single.sum()
         logs.append(np.log(table / table.sum(axis=1, keepdims=True)))
+        weights.append(table / table.sum())
+    pair_ratio = logs[0] - logs[1]
+    pair_ratio[JOINERS, :] = 0
+    pair_ratio[:, JOINERS] = 0
+    middle = sum((weight * pair_ratio).sum() for weight in weights) / 2
     ratio = np.zeros((SIZE + 1, SIZE + 1))
-    ratio[:SIZE, :SIZE] = logs[0] - logs[1]
+    ratio[:SIZE, :SIZE] = pair_ratio - middle
     return ratio
 
 
@@ -104,7 +113,7 @@ def random_spans(texts: pa.Array, ratio: np.ndarray) -> list[list[tuple[int, int
     long = ends - starts >= LEAST_RANDOM
     starts, ends = starts[long], ends[long]
     scores = np.array([ratio[codes[a : b - 1], codes[a + 1 : b]].mean() for a, b in zip(starts, ends)])
-    chosen = scores >= LEAST_RATIO if len(scores) else np.zeros(0, bool)
+    chosen = scores > 0 if len(scores) else np.zeros(0, bool)
     points = np.concatenate([[0], np.cumsum(STARTS_CHARACTER[words.bytes])])
     out: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
     for a, b in zip(starts[chosen], ends[chosen]):
