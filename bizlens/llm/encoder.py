@@ -1,8 +1,8 @@
 """Token ids of whole texts by a public tokenizer, each different word encoded once.
 
 A tokenizer never merges across a single space between two visible
-characters, nor between a letter or digit and a full stop or comma, nor across
-a single line break, so a text can be cut there. Natural text repeats its words,
+characters, nor between a letter or digit and the punctuation that ends its word, nor
+across a single line break, so a text can be cut there. Natural text repeats its words,
 and a table of their ids turns most of the work into look-ups.
 """
 
@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import os
 from array import array
+from string import punctuation
 
-TABLE_ROWS = 600_000
+#: Words that a table takes before it becomes the older one.
+TABLE_ROWS = 300_000
+#: First character after the Latin letters, whose classes are the same in all Unicode versions.
+LATIN_END = "\u0250"
 
 
 class WordEncoder:
@@ -19,8 +23,8 @@ class WordEncoder:
 
     ``keeps_spaces`` says whether a space belongs to the word after it (as in
     byte-level vocabularies) or is dropped. Strings of special tokens in a
-    text count as ordinary text. The word table is emptied when it is full,
-    which bounds its memory.
+    text count as ordinary text. A full word table is set aside and a new one
+    begun, which takes over the words still in use; the one before it goes.
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
@@ -32,6 +36,8 @@ class WordEncoder:
         self.lead = " " if keeps_spaces else ""
         self.table: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.older_table: dict[str, bytes] = {}
+        self.older_parts: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -44,9 +50,9 @@ class WordEncoder:
         out = []
         for k, line in enumerate(lines):
             out += ["\n"] * (k > 0)
-            core = line.rstrip(".,")
+            core = line.rstrip(punctuation)
             lead = "" if k else self.lead
-            if core and core[-1].isascii() and core[-1].isalnum():
+            if core and core[-1] < LATIN_END and core[-1].isalnum():
                 out += [lead + core, line[len(core) :]]
             else:
                 out.append(lead + line)
@@ -54,7 +60,9 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         cut = [self._cut(w) for w in words]
-        new = [p for p in {p for parts in cut for p in parts} if p not in self.parts]
+        missing = {p for parts in cut for p in parts if p not in self.parts}
+        self.parts.update((p, self.older_parts[p]) for p in missing if p in self.older_parts)
+        new = [p for p in missing if p not in self.older_parts]
         self.parts.update(zip(new, self._ids(new)))
         self.table.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in zip(words, cut))
 
@@ -70,10 +78,11 @@ class WordEncoder:
             return self._ids([text])[0]
         if new:
             if len(self.table) + len(new) > TABLE_ROWS:
-                self.table.clear()
-                self.parts.clear()
-                new = list(set(rest))
-            self._learn(new)
+                self.older_table, self.table = self.table, {}
+                self.older_parts, self.parts = self.parts, {}
+                new = set(rest)
+            self.table.update((w, self.older_table[w]) for w in new if w in self.older_table)
+            self._learn([w for w in new if w not in self.older_table])
         head = self._ids([first])[0] if first else b""
         return head + b"".join(map(self.table.__getitem__, rest))
 
