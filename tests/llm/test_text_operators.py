@@ -166,7 +166,7 @@ def encoded(name: str, text: str | None, end: int) -> np.ndarray:
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
-ODD_SPACES = ["  two  spaces ", "a b  c", "line\nbreak \n next", "tab\tand \r\n return", "<|endoftext|> a", " é é ́x", "it's we'll I'D 42 4 2"]
+ODD_SPACES = ["  two  spaces ", "a b  c", "line\nbreak \n next", "tab\tand \r\n return", "<|endoftext|> a", " é é ́x", "it's we'll I'D 42 4 2", "été&&& mot%%%.\nFin' x2*** ²# ß'' ..."]
 
 
 def test_pieces_cover_each_text_once_without_padding(spark, texts):
