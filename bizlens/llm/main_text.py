@@ -1,15 +1,16 @@
 """Main text of web pages as the best-scoring run of words and tags.
 
-A page is read as a sequence of text blocks and the tags between them. Words
-score by the elements around them, tags by their name, and one linear scan
-finds the contiguous region with the highest sum. The region then takes in the
-rest of the element that holds it, so that an advert in an article does not cut
-off what follows. Blocks whose own words score negative, such as that advert,
-are left out.
-
-The scores are log-odds learned from labelled pages: pages that mark their
-main text with ``article`` or ``main`` show which elements and tags occur
-inside it and which outside.
+A page is read as a sequence of text blocks and the tags between them. Text in
+``article`` or ``main`` scores high and text in parts beside it, such as menus
+and adverts, low. On pages without such elements, text scores by the classes
+around it. One linear scan finds the contiguous region with the highest sum.
+The region then takes in the rest of the element that holds it, so that an
+advert in an article does not cut off what follows. Blocks whose own words score
+negative, such as that advert, are left out.
+
+The scores are log-odds learned from pages that mark their main text. Names such
+as ``ul`` or ``div`` say how a text is laid out and not what it is for, so they
+carry no score, and neither does an element around the whole page.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +43,10 @@ BESIDE = frozenset(
     "discussion disqus complementary contentinfo search login".split()
 )
 CONTENT = frozenset(("article", "main"))
+#: Elements that never hold the main text, even if a page has no other text.
+NEVER_FRAME = frozenset("nav header footer aside button dialog menu".split())
+#: Elements that may stand in a paragraph without ending it.
+IN_PARAGRAPH = INLINE | HIDDEN | (VOID - {"hr"}) | frozenset("button label meter output picture progress rp rt ruby slot".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -51,32 +57,56 @@ PRIOR_WORDS = 50.0
 STRONGEST = 6.0
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element around text: ``at`` tells it apart, ``marks`` are its name, classes, ids and role."""
+
+    at: int
+    name: str
+    marks: frozenset[str]
+    beside: frozenset[str]
+
+
 @dataclass
 class Block:
     """Text between two dividing tags, with what surrounds it.
 
-    ``marks`` are the names, classes, ids and roles of the elements around
-    it, ``path`` tells these elements apart, outermost first and without
+    ``around`` are the elements around it, outermost first and without
     ``html`` and ``body``, and ``tags`` are the tags since the last block.
     """
 
     text: str
-    marks: frozenset[str]
-    path: tuple[int, ...]
+    around: tuple[Element, ...]
     tags: list[str]
 
+    @property
+    def size(self) -> int:
+        return self.text.count(" ") + 1
+
 
-def _marks(name: str, attributes: str) -> frozenset[str]:
+@lru_cache(10_000)
+def _marks(name: str, attributes: str) -> tuple[frozenset[str], frozenset[str]]:
+    """Name, classes, ids and role of an element, and those of them that mark parts beside the article."""
     found = {name}
     if "=" in attributes:
         for values in NAMES.findall(attributes):
             found.update(f".{x}" for x in re.split(r"[\s_-]+", "".join(values).lower()) if x)
-    return frozenset(found)
+    return frozenset(found), frozenset(m for m in found if m.lstrip(".") in BESIDE)
+
+
+def _open(around: list[tuple[str, tuple[Element, ...]]], name: str) -> int:
+    """Place of the innermost open element of that name, or 0; inline elements and paragraphs do not reach out of others."""
+    for k in range(len(around) - 1, 0, -1):
+        if around[k][0] == name:
+            return k
+        if name in INLINE and around[k][0] not in INLINE or name == "p" and around[k][0] not in IN_PARAGRAPH:
+            return 0
+    return 0
 
 
 def read_blocks(page: str) -> Iterator[Block]:
     """Text blocks in page order, character references decoded and white space made single."""
-    around: list[tuple[str, frozenset[str], tuple[int, ...]]] = [("", frozenset(), ())]
+    around: list[tuple[str, tuple[Element, ...]]] = [("", ())]
     parts: list[str] = []
     tags: list[str] = []
     at, size = 0, len(page)
@@ -85,7 +115,7 @@ def read_blocks(page: str) -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            out = Block(text, *around[-1][1:], tags.copy())
+            out = Block(text, around[-1][1], tags.copy())
             tags.clear()
             return out
 
@@ -101,39 +131,81 @@ def read_blocks(page: str) -> Iterator[Block]:
         if name not in INLINE and (done := block()):
             yield done
         if token[1]:
-            depth = next((k for k in range(len(around) - 1, 0, -1) if around[k][0] == name), 0)
-            if depth and (name not in INLINE and name != "p" or depth == len(around) - 1):
+            depth = _open(around, name)
+            if depth:
+                if around[depth - 1][1] != around[-1][1] and (done := block()):
+                    yield done
                 del around[depth:]
             continue
+        if name not in IN_PARAGRAPH and (depth := _open(around, "p")):
+            del around[depth:]
         tags.append(name)
         if name in HIDDEN and not token[3].endswith("/"):
             end = HIDDEN_END[name].search(page, at)
             at = end.end() if end else size
-        elif name not in VOID and name != "p" and (name not in INLINE or "=" in token[3] and name == "span"):
-            _, marks, path = around[-1]
-            around.append((name, marks | _marks(name, token[3]), path if name in ("html", "body") else (*path, at)))
+        elif name not in VOID:
+            elements = around[-1][1]
+            if name not in ("html", "body", "p") and name not in INLINE:
+                marks, beside = _marks(name, token[3])
+                elements = (*elements, Element(at, name, marks, beside))
+            around.append((name, elements))
     parts.append(page[at:])
     if done := block():
         yield done
 
 
-def is_beside(marks: frozenset[str]) -> bool:
-    """Whether an element around the text is known to lie beside the article."""
-    return any(m.lstrip(".") in BESIDE for m in marks)
+def _frame(found: list[Block]) -> tuple[bool, frozenset[int]]:
+    """Whether the page marks its main text, and the elements around all of it.
+
+    Nothing lies beside an element that holds the whole main text, whatever
+    its classes say. A page marks its main text if ``article`` and ``main``
+    hold at least as many words as lie in no known part. The main text is then
+    the one of these elements that fewest parts beside the article enclose,
+    and of those the longest.
+    """
+    words: Counter = Counter()
+    paths, loose = {}, 0
+    for b in found:
+        depth = next((k for k, e in enumerate(b.around) if e.name in CONTENT), None)
+        if depth is not None:
+            words[b.around[depth].at] += b.size
+            paths[b.around[depth].at] = b.around[: depth + 1]
+        elif not any(e.beside for e in b.around):
+            loose += b.size
+    if words and words.total() >= loose:
+        best = min(words, key=lambda at: (sum(bool(e.beside) for e in paths[at]), -words[at], at))
+        return True, frozenset(e.at for e in paths[best])
+    rest = [b.around for b in found if not any(e.name in NEVER_FRAME for e in b.around)]
+    return False, frozenset(os.path.commonprefix([[e.at for e in x] for x in rest]))
+
+
+def _beside(block: Block, frame: frozenset[int]) -> set[str]:
+    """Marks that say that a block lies beside the main text."""
+    return {m for e in block.around if e.beside and e.at not in frame for m in e.beside}
+
+
+def _plain(block: Block) -> set[str]:
+    """Classes, ids and roles around a block whose meaning is not known beforehand."""
+    return {m for e in block.around for m in e.marks - e.beside if m[0] == "."}
 
 
 def label_counts(page: str) -> Counter:
-    """Words and tags inside and outside the marked article of one page; nothing if it marks none."""
+    """Words and tags inside and outside the marked article of one page; nothing if it marks none.
+
+    What lies in a part known to be beside the article counts for that part's
+    marks alone. The empty name counts all other words.
+    """
     found = list(read_blocks(page))
     out: Counter = Counter()
-    if any(b.marks & CONTENT for b in found):
-        for b in found:
-            inside = bool(b.marks & CONTENT) and not is_beside(b.marks)
-            n = b.text.count(" ") + 1
-            for mark in b.marks:
-                out["word", mark, inside] += n
-            for tag in b.tags:
-                out["tag", tag, inside] += 1
+    marked, frame = _frame(found)
+    for b in found if marked else ():
+        beside = _beside(b, frame)
+        content = {e.name for e in b.around} & CONTENT
+        for mark in beside or {"", *content, *_plain(b)}:
+            out["word", mark, bool(content) and not beside] += b.size
+        for tag in b.tags:
+            if not beside or tag in BESIDE:
+                out["tag", tag, bool(content) and not beside] += 1
     return out
 
 
@@ -148,14 +220,17 @@ def _labelled(batches):
 
 
 def fit_scores(rows: list[tuple[str, str, bool, int]]) -> dict[tuple[str, str], float]:
-    """Log-odds of lying in the main text for each mark and tag."""
+    """Log-odds of lying in the main text for each mark and tag; those of classes are relative to all text."""
     counts = Counter({(kind, name, inside): float(n) for kind, name, inside, n in rows})
     names = {(kind, name) for kind, name, _ in counts} | {("word", x) for n in BESIDE for x in (n, f".{n}")}
+    odds = lambda kind, name, prior=0.0: math.log((counts[kind, name, True] + 1) / (counts[kind, name, False] + 1 + prior))
     out = {}
-    for kind, name in names:
-        prior = PRIOR_WORDS if kind == "word" and name.lstrip(".") in BESIDE else 0.0
-        odds = math.log((counts[kind, name, True] + 1) / (counts[kind, name, False] + 1 + prior))
-        out[kind, name] = max(-STRONGEST, min(STRONGEST, odds))
+    for kind, name in names - {("word", "")}:
+        known = name.lstrip(".") in BESIDE
+        score = odds(kind, name, PRIOR_WORDS if kind == "word" and known else 0.0)
+        if kind == "word" and name[0] == "." and not known:
+            score -= odds("word", "")
+        out[kind, name] = max(-STRONGEST, min(STRONGEST, score))
     return out
 
 
@@ -172,23 +247,46 @@ def train_scores(pages: DataFrame, html_column: str = "html", training_rows: int
     return fit_scores(rows)
 
 
+def word_scores(found: list[Block], scores: dict[tuple[str, str], float]) -> list[float]:
+    """Score of one word of each block.
+
+    Text outside ``article`` and ``main`` is no main text on a page that marks
+    it by them. On other pages it is, unless the classes around it say
+    otherwise.
+    """
+    marked, frame = _frame(found)
+    out = []
+    for b in found:
+        if beside := _beside(b, frame):
+            out.append(min(scores.get(("word", m), -1.0) for m in beside))
+        elif marked:
+            out.append(max((scores.get(("word", e.name), 1.0) for e in b.around if e.name in CONTENT), default=-1.0))
+        else:
+            out.append(1.0 + sum(scores.get(("word", m), 0.0) for m in _plain(b)))
+    return out
+
+
+def _holder(region: list[tuple[Element, ...]]) -> list[int]:
+    """Path of the element that holds the region: its ``article`` or ``main``, or else the innermost one around it."""
+    shared = os.path.commonprefix([[e.at for e in x if e.name != "p"] for x in region])
+    marked = [k for k, e in enumerate(region[0][: len(shared)]) if e.name in CONTENT] if region else []
+    return shared[: marked[0] + 1] if marked else shared
+
+
 def main_text(page: str, scores: dict[tuple[str, str], float]) -> str:
     """Text of the best region of a page; empty if no word scores above zero."""
     found = list(read_blocks(page))
-    words = []
+    words = [score * b.size for b, score in zip(found, word_scores(found, scores))]
     best, start, end, total, since = 0.0, 0, 0, 0.0, 0
     for k, b in enumerate(found):
-        known = [scores["word", m] for m in b.marks if ("word", m) in scores]
-        words.append(min(known, default=1.0) * (b.text.count(" ") + 1))
         total += sum(min(0.0, scores.get(("tag", t), 0.0)) for t in b.tags)
         if total <= 0:
             total, since = 0.0, k
         total += words[k]
         if total > best:
             best, start, end = total, since, k + 1
-    region = [b.path for b, w in zip(found[start:end], words[start:end]) if w > 0]
-    whole = os.path.commonprefix(region)
-    inside = lambda k, b: start <= k < end or whole and b.path[: len(whole)] == whole
+    whole = _holder([b.around for b, w in zip(found[start:end], words[start:end]) if w > 0])
+    inside = lambda k, b: start <= k < end or whole and [e.at for e in b.around[: len(whole)]] == whole
     return " ".join(b.text for k, b in enumerate(found) if words[k] > 0 and inside(k, b))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -61,6 +62,31 @@ def test_main_text_of_made_up_pages(spark):
     assert main_text.extract_main_text(df.limit(0)).collect() == []
 
 
+def made_up_scores() -> dict:
+    """Scores of pages whose lists and divisions stand in menus and adverts only."""
+    counts = sum((main_text.label_counts(page(f"<p>{'some more words ' * 9}</p>", "<div class=ad><ul><li>buy</ul></div>")) for _ in range(50)), Counter())
+    return main_text.fit_scores([(*key, n) for key, n in counts.items()])
+
+
+def test_main_text_in_other_layouts():
+    scores = made_up_scores()
+    text = "<p>Some words of a text</p><ul><li>first<li>second</ul><div>and more</div>"
+    want = "Some words of a text first second and more"
+    menu, end = "<nav><ul><li>menu</ul></nav>", "<footer>end</footer>"
+    for around in ("{}", "<div>{}</div>", "<form id=f>{}</form>", "<div class='with-sidebar'>{}</div>"):
+        for article in (f"<article>{text}</article>", f"<article><div>{text}</div></article>", f"<div>{text}</div>"):
+            html = f"<html><body class='has-sidebar'>{around.format(menu + article + end)}</body></html>"
+            assert main_text.main_text(html, scores) == want, html
+    comments = "<div class=comments><article>a long comment of a reader with many words</article></div>"
+    assert main_text.main_text(f"<article>{text}</article>{comments}", scores) == want
+
+
+def test_main_text_where_most_words_are_boilerplate():
+    long = f"<div class=ad>{'buy this ' * 500}</div>"
+    counts = sum((main_text.label_counts(page("<p>few words</p>", long)) for _ in range(50)), Counter())
+    assert main_text.main_text(page("<p>few words</p>", long), main_text.fit_scores([(*key, n) for key, n in counts.items()])) == "few words"
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, tables_dir):
     import sentencepiece
 
