@@ -145,9 +145,12 @@ def read_blocks(page: str) -> Iterator[Block]:
             at = end.end() if end else size
         elif name not in VOID:
             elements = around[-1][1]
-            if name not in ("html", "body", "p") and name not in INLINE:
+            if name not in ("html", "body") and (name not in INLINE or "=" in token[3]):
                 marks, beside = _marks(name, token[3])
-                elements = (*elements, Element(at, name, marks, beside))
+                if name not in INLINE or beside:
+                    if name in INLINE and (done := block()):
+                        yield done
+                    elements = (*elements, Element(at, name, marks, beside))
             around.append((name, elements))
     parts.append(page[at:])
     if done := block():

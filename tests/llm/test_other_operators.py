@@ -87,6 +87,12 @@ def test_main_text_where_most_words_are_boilerplate():
     assert main_text.main_text(page("<p>few words</p>", long), main_text.fit_scores([(*key, n) for key, n in counts.items()])) == "few words"
 
 
+def test_marked_paragraphs_and_links_are_left_out():
+    scores = made_up_scores()
+    text = "<p>One <i class=x>t</i>wo<p class='advert'>buy <b>now</b> or <button>later</button> on<p>three <a class=share href=/s><b>share</b> this</a> four</p><p class=cookie-notice>cookies<div>five</div>"
+    assert main_text.main_text(page(text), scores) == "One two three four five"
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, tables_dir):
     import sentencepiece
 
