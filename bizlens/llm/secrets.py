@@ -5,7 +5,8 @@ and long hexadecimal strings. Their matches are labelled samples of random
 strings; all other runs of letters and digits in the corpus are samples of
 ordinary words and identifiers. Character pairs are counted in both, over all
 texts, and give two Markov models. A further string is reported when the
-models' log-likelihood ratio says that it is random.
+models' log-likelihood ratio says that it is random, as a whole or in a stretch
+between characters such as ``/`` and ``-`` that join it to ordinary words.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ JOINERS = [ALPHABET.index(c) for c in b"+/_=-"]
 #: ordinary ones as often as each character occurs. Few samples leave usable models.
 SMOOTHING = {"random": 20.0 * SIZE, "ordinary": 5.0}
 
+#: A part between joining characters that is shorter says nothing by itself and goes with a random one beside it.
+LEAST_PART = 4
+
 _CODES = np.full(256, SIZE, np.int64)
 _CODES[np.frombuffer(ALPHABET, np.uint8)] = np.arange(SIZE)
+_JOINS = np.isin(np.arange(SIZE + 1), JOINERS)
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -101,36 +106,93 @@ def train_ratio(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return fit_ratio(*columns)
 
 
-def random_spans(texts: pa.Array, ratio: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """Per text, the runs of the alphabet that are long and random enough, in code points."""
+def best_stretches(scores: list[float]) -> list[tuple[int, int]]:
+    """Stretches of the highest sums, first and last place inclusive, none of which gains by growing or splitting."""
+    found: list[tuple[int, int, float, float]] = []  # first, last, sum before the first, sum up to the last
+    total = 0.0
+    for k, score in enumerate(scores):
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        new = (k, k, before, total)
+        while True:
+            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][2] < new[2]), None)
+            if j is None or found[j][3] >= new[3]:
+                break
+            new = (found[j][0], k, found[j][2], total)
+            del found[j:]
+        found.append(new)
+    return [(a, b) for a, b, _, _ in found]
+
+
+def random_stretches(codes: np.ndarray, known: np.ndarray, ratio: np.ndarray) -> list[tuple[int, int]]:
+    """Random stretches of one run of the alphabet, without the characters that are ``known`` as secrets.
+
+    A longer run has more stretches to choose from, so a stretch needs evidence
+    that outweighs their number.
+    """
+    pairs = ratio[codes[:-1], codes[1:]]
+    if not known.any() and pairs.mean() > 0:
+        return [(0, len(codes))]
+    joins = _JOINS[codes] & ~known
+    if not known.any() and not joins.any():
+        return []
+    kind = np.where(joins, 2, known)
+    cuts = np.flatnonzero(np.diff(kind)) + 1
+    parts = [(a, b) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(codes)]) if kind[a] != 2]
+    sums = [float(pairs[a : b - 1].sum()) for a, b in parts]
+    within = np.where(joins[:-1] | joins[1:], 0.0, pairs)
+    least = 2 * np.log(len(codes))
+    held = [bool(known[a]) for a, _ in parts]
+    short = lambda k: 0 <= k < len(parts) and not held[k] and parts[k][1] - parts[k][0] < LEAST_PART
+    out = []
+    for first, last in best_stretches(sums):
+        if parts[last][1] - parts[first][0] < LEAST_RANDOM:
+            continue
+        while not held[first] and short(first - 1):
+            first -= 1
+        while not held[last] and short(last + 1):
+            last += 1
+        a, b = parts[first][0], parts[last][1]
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], known[a:b], [True]]).astype(np.int8))) + a
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            free = np.flatnonzero(~joins[start:end])
+            if len(free) and within[start : end - 1].sum() > least:
+                out.append((start + int(free[0]), start + int(free[-1]) + 1))
+    return sorted(set(out))
+
+
+def random_spans(texts: pa.Array, ratio: np.ndarray, base: list[list[tuple[int, int, int]]]) -> list[list[tuple[int, int, int]]]:
+    """Per text, the random strings in long runs of the alphabet, in code points and outside the ``base`` spans."""
     words = Words(texts)
     codes = _CODES[words.bytes]
+    points = np.concatenate([[0], np.cumsum(STARTS_CHARACTER[words.bytes])])
+    known = np.zeros(len(codes), bool)
+    for text, spans in enumerate(base):
+        for a, b, kind in spans:
+            first, last = np.searchsorted(points, points[words.offsets[text]] + np.array([a, b]), side="right") - 1
+            known[first:last] = True
+            if KINDS[kind] == "assign":  # it ends with its run, and what stands before it is a name
+                codes[first:last] = SIZE
     inside = np.concatenate([[False], codes < SIZE, [False]])
     edge = np.zeros(len(codes) + 1, bool)
     edge[words.offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     long = ends - starts >= LEAST_RANDOM
-    starts, ends = starts[long], ends[long]
-    scores = np.array([ratio[codes[a : b - 1], codes[a + 1 : b]].mean() for a, b in zip(starts, ends)])
-    chosen = scores > 0 if len(scores) else np.zeros(0, bool)
-    points = np.concatenate([[0], np.cumsum(STARTS_CHARACTER[words.bytes])])
     out: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
-    for a, b in zip(starts[chosen], ends[chosen]):
-        text = int(np.searchsorted(words.offsets, a, side="right")) - 1
-        first = points[words.offsets[text]]
-        out[text].append((int(points[a] - first), int(points[b] - first), 3))
+    for start, end in zip(starts[long], ends[long]):
+        for a, b in random_stretches(codes[start:end], known[start:end], ratio):
+            text = int(np.searchsorted(words.offsets, start, side="right")) - 1
+            first = points[words.offsets[text]]
+            out[text].append((int(points[start + a] - first), int(points[start + b] - first), 3))
     return out
 
 
 def spans_of(texts: pa.Array, ratio: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """All spans of each text: those of the patterns, and random strings that touch none of them."""
-    out = []
-    for text, extra in zip(texts.to_pylist(), random_spans(texts, ratio)):
-        base = base_spans(text or "")
-        apart = [x for x in extra if all(x[1] <= a or b <= x[0] for a, b, _ in base)]
-        out.append(sorted(base + apart, key=lambda x: (x[0], x[2])))
-    return out
+    """All spans of each text: those of the patterns, and random strings outside them."""
+    base = [base_spans(text or "") for text in texts.to_pylist()]
+    return [sorted(a + b, key=lambda x: (x[0], x[2])) for a, b in zip(base, random_spans(texts, ratio, base))]
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ratio: np.ndarray | None = None) -> DataFrame:

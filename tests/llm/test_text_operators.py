@@ -158,6 +158,22 @@ def test_secrets_in_made_up_texts(spark, tables_dir):
     assert clean[5] == "key [secret] here" and clean[6] is None and clean[7] == ordinary
 
 
+def test_secrets_joined_to_words_and_to_other_secrets(spark, tables_dir):
+    # all credentials here are invented for this test
+    key, words = "q8Zr4LwXv2KfTy9PbN7cHsJd", "reset/account/confirm/customer/another/question/and/continue/with/registration"
+    cases = {
+        1: (f"é https://x.org/{words}/{key} ok", [key]),
+        2: (f"é AKIAABCDEFGHIJ1234/{key}", ["AKIAABCDEFGHIJ1234", key]),
+        3: (f"0123456789abcdef-{key}", ["0123456789abcdef", key]),
+        4: ("report-0123456789abcdef0123-final", ["0123456789abcdef0123"]),
+        5: (f"{key}/{words}/{words}/{key[::-1]}", [key, key[::-1]]),
+    }
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in cases.items()], "doc_id long, text string")
+    ratio = secrets.train_ratio(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    got = {r.doc_id: r.secrets for r in secrets.find_secrets(docs, ratio=ratio).collect()}
+    assert {i: [text[s.start : s.end] for s in got[i]] for i, (text, _) in cases.items()} == {i: want for i, (_, want) in cases.items()}
+
+
 def encoded(name: str, text: str | None, end: int) -> np.ndarray:
     from tokenizers import Tokenizer
 
