@@ -264,6 +264,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, without texts that repeat an earlier one nearly or wholly."""
-    kept = near_duplicates(docs, id_column, **options).where("kept").select(id_column)
-    return docs.join(kept, id_column, "left_semi")
+    """The rows of ``docs``, all columns, without texts that repeat an earlier one nearly or wholly.
+
+    Of repeated rows one stays. A text without an id, or whose id stands for
+    another text as well, is numbered by its hash, after the usual ids.
+    """
+    text_column = options.get("text_column", "text")
+    own, digest = F.col(id_column).cast("long"), F.xxhash64(F.coalesce(text_column, F.lit("")))
+    ids = docs.select(own.alias("shared_id"), digest.alias("digest")).where("shared_id IS NOT NULL")
+    shared = stage(ids.groupBy("shared_id").agg(F.min("digest").alias("first_digest"), F.max("digest").alias("last")).where("first_digest < last").drop("last"), "shared-ids")
+    late = F.lit(1 << 62) + F.pmod(digest, F.lit(1 << 62))
+    key = F.when(own.isNull() | (digest != F.col("first_digest")), late).otherwise(own)
+    rows = docs.join(shared, own == F.col("shared_id"), "left").select(key.alias("key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    rows = stage(rows.dropDuplicates(["key"]), "distinct-rows")
+    texts = rows.select("key", F.col("row")[text_column].alias(text_column))
+    kept = near_duplicates(texts, "key", **options).where("kept").select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

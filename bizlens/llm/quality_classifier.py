@@ -139,17 +139,44 @@ def _trained(junk_by_votes: dict[int, float]):
     return run
 
 
+def _score(shapes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.clip(shapes @ weights[:-1] + weights[-1], -30, 30)))
+
+
 def _scores(weights: np.ndarray, junk_by_votes: dict[int, float]):
     def run(batches):
         for batch in blocks(batches, "text"):
             shares, shapes = describe(batch.column("text"))
-            score = 1 / (1 + np.exp(np.clip(shapes @ weights[:-1] + weights[-1], -30, 30)))
+            score = _score(shapes, weights)
             weak = [1 - junk_by_votes.get(v, 0.5) for v in votes_of(shares).tolist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(weak, pa.float64()), pa.array(score)], ["id", "weak_label", "score"])
 
     return run
 
 
+def _good(weights: np.ndarray, text_column: str, threshold: float):
+    def run(batches):
+        for batch in blocks(batches, text_column):
+            _, shapes = describe(batch.column(text_column))
+            yield batch.filter(pa.array(_score(shapes, weights) >= threshold))
+
+    return run
+
+
+def train_quality(texts: DataFrame, training_rows: int = 8000) -> tuple[np.ndarray, dict[int, float]] | None:
+    """Weights of the scorer and the probability of junk for each vote pattern; nothing if there are no texts."""
+    patterns = texts.select("text").mapInArrow(_votes, "votes long").groupBy("votes").count().collect()
+    if not patterns:
+        return None
+    seen, counts = np.array([p["votes"] for p in patterns]), np.array([p["count"] for p in patterns], float)
+    junk = dict(zip(seen.tolist(), fit_labellers(seen, counts).tolist()))
+    share = min(1.0, training_rows / counts.sum())
+    picked = texts.select("text").where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 30)) < int(share * (1 << 30)))
+    shapes = stage(picked.mapInArrow(_shapes, "votes long, shapes binary"), "shapes").coalesce(1)
+    fitted = shapes.mapInArrow(_trained(junk), "weights array<double>").first()
+    return np.array(fitted["weights"]) if fitted else np.zeros(FEATURES + 1), junk
+
+
 def quality_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = 8000, threshold: float = 0.3) -> DataFrame:
     """One row per text: ``weak_label`` and ``score`` (probabilities of good quality) and ``kept``.
 
@@ -161,22 +188,13 @@ def quality_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
-    patterns = texts.select("text").mapInArrow(_votes, "votes long").groupBy("votes").count().collect()
     result = f"id {kind}, weak_label double, score double"
-    if not patterns:
-        scored = docs.sparkSession.createDataFrame([], result)
-    else:
-        seen, counts = np.array([p["votes"] for p in patterns]), np.array([p["count"] for p in patterns], float)
-        junk = dict(zip(seen.tolist(), fit_labellers(seen, counts).tolist()))
-        share = min(1.0, training_rows / counts.sum())
-        picked = texts.select("text").where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 30)) < int(share * (1 << 30)))
-        shapes = stage(picked.mapInArrow(_shapes, "votes long, shapes binary"), "shapes").coalesce(1)
-        fitted = shapes.mapInArrow(_trained(junk), "weights array<double>").first()
-        weights = np.array(fitted["weights"]) if fitted else np.zeros(FEATURES + 1)
-        scored = texts.mapInArrow(_scores(weights, junk), result)
+    model = train_quality(texts, training_rows)
+    scored = texts.mapInArrow(_scores(*model), result) if model else docs.sparkSession.createDataFrame([], result)
     return scored.select(F.col("id").alias(id_column), "weak_label", "score", (F.col("score") >= threshold).alias("kept"))
 
 
-def drop_low_quality(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, that the classifier keeps."""
-    return docs.join(quality_scores(docs, id_column, **options).where("kept").select(id_column), id_column, "left_semi")
+def drop_low_quality(docs: DataFrame, text_column: str = "text", training_rows: int = 8000, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, all columns, that the classifier keeps; each is judged by its own text."""
+    model = train_quality(docs.select(F.col(text_column).alias("text")), training_rows)
+    return docs.mapInArrow(_good(model[0], text_column, threshold), docs.schema) if model else docs

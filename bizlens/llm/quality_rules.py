@@ -173,5 +173,14 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def drop_rejected(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, that pass the quality rules."""
-    return docs.join(quality_rules(docs, id_column, **options).where("kept").select(id_column), id_column, "left_semi")
+    """The rows of ``docs``, all columns, that pass the quality rules.
+
+    Each row gets the verdict on its own text, also where ids are missing or
+    stand for several texts.
+    """
+    text_column = options.get("text_column", "text")
+    judged = [c for c in (text_column, "lang", "source") if c in docs.columns]
+    digest = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in judged])
+    rows = docs.select(F.struct(F.col(id_column).alias("id"), digest.alias("digest")).alias("row"), *judged)
+    kept = quality_rules(rows, "row", **options).where("kept").select(F.col("row.id").alias("kept_id"), F.col("row.digest").alias("kept_digest"))
+    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("kept_id")) & (digest == F.col("kept_digest")), "left_semi")

@@ -124,6 +124,19 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert sum(got[i] for i in range(400)) >= 398
 
 
+def test_filters_keep_rows_without_ids_and_one_of_repeated_rows(spark):
+    rows = [(i if i % 3 else None, sentences(i, 90), "en", "a", "x") for i in range(60)]
+    rows += [(7, sentences(500, 90), "en", "a", "another text under the same id")]
+    junk = [(None, "word " * 90, "en", "a", "x")]
+    docs = spark.createDataFrame(rows + rows[:9] + junk, DOCS)
+    texts = lambda df: collections.Counter(r.text for r in df.collect())
+    want = collections.Counter(r[1] for r in rows + rows[:9])
+    assert texts(quality_classifier.drop_low_quality(docs)) == want
+    assert texts(quality_rules.drop_rejected(docs)) == want
+    once = near_dedup.drop_near_duplicates(docs)
+    assert once.columns == docs.columns and texts(once) == collections.Counter(r[1] for r in rows + junk)
+
+
 def test_classifier_agrees_with_hand_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
