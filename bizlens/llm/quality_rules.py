@@ -5,7 +5,8 @@ reject very short and very repetitive texts. The others are compared with the
 texts of their language and source: five transformed shares form a vector,
 the minimum-covariance-determinant method finds the centre and spread of the
 tightest three quarters of each group, and a text whose Mahalanobis distance
-from that centre is improbable is rejected.
+from that centre is improbable is rejected. The fewer texts a source has, the
+more its centre and spread are drawn towards those of its language.
 
 The estimate starts from medians and absolute deviations and is refined by
 concentration steps, each a grouped quantile and grouped moments over all
@@ -32,6 +33,7 @@ DIMENSIONS = 5
 #: its texts: word length, symbols, repeated words, capitals, repeated lines.
 LEAST_SPREAD = (0.06, 0.06, 0.12, 0.06, 0.08)
 CONCENTRATION_STEPS = 4
+FIT = "pool string, centre array<double>, factor array<double>"
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
 _IS_CAPITAL = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -93,20 +95,39 @@ def chi_square(share: float, dimensions: int) -> float:
     return dimensions * (1 - step + NormalDist().inv_cdf(share) * step**0.5) ** 3
 
 
-def _whitened(batches):
-    """Turn each group's moments into a centre and a matrix that scales its spread to one."""
-    for batch in batches:
-        centres, factors = [], []
-        for mean, products in zip(batch.column("mean").to_pylist(), batch.column("products").to_pylist()):
-            mean = np.array(mean)
-            spread = np.zeros((DIMENSIONS, DIMENSIONS))
-            spread[np.tril_indices(DIMENSIONS)] = products
-            spread = spread + np.tril(spread, -1).T - np.outer(mean, mean) + np.diag(LEAST_SPREAD) ** 2
-            factors.append(np.linalg.inv(np.linalg.cholesky(spread))[np.tril_indices(DIMENSIONS)].tolist())
-            centres.append(mean.tolist())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("pool"), pa.array(centres, pa.list_(pa.float64())), pa.array(factors, pa.list_(pa.float64()))], ["pool", "centre", "factor"]
-        )
+def _covariance(mean: np.ndarray, products: list[float]) -> np.ndarray:
+    spread = np.zeros((DIMENSIONS, DIMENSIONS))
+    spread[np.tril_indices(DIMENSIONS)] = products
+    return spread + np.tril(spread, -1).T - np.outer(mean, mean)
+
+
+def _whitened(prior_texts: float = 0.0):
+    """Turn each group's moments into a centre and a matrix that scales its spread to one.
+
+    With ``prior_texts``, the moments of the group's ``n`` texts are mixed with
+    those of its language, which count as so many texts. The distance between
+    both centres adds to the spread.
+    """
+
+    def run(batches):
+        for batch in batches:
+            centres, factors = [], []
+            for row in batch.to_pylist():
+                mean = np.array(row["mean"])
+                spread = _covariance(mean, row["products"])
+                if prior_texts:
+                    wide = np.array(row["wide_mean"])
+                    own = row["n"] / (row["n"] + prior_texts)
+                    spread = own * spread + (1 - own) * _covariance(wide, row["wide_products"]) + own * (1 - own) * np.outer(mean - wide, mean - wide)
+                    mean = own * mean + (1 - own) * wide
+                spread = spread + np.diag(LEAST_SPREAD) ** 2
+                factors.append(np.linalg.inv(np.linalg.cholesky(spread))[np.tril_indices(DIMENSIONS)].tolist())
+                centres.append(mean.tolist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("pool"), pa.array(centres, pa.list_(pa.float64())), pa.array(factors, pa.list_(pa.float64()))], ["pool", "centre", "factor"]
+            )
+
+    return run
 
 
 def _distance():
@@ -122,7 +143,7 @@ def _distance():
 
 
 def covariance_determinant(vectors: DataFrame, core: float = 0.75) -> DataFrame:
-    """``pool``, ``centre``, ``factor``: centre and spread of the tightest part of each pool.
+    """``pool``, ``mean``, ``products``: moments of the tightest part of each pool.
 
     ``vectors`` has ``pool`` and the coordinates ``x0`` to ``x4``.
     """
@@ -140,19 +161,20 @@ def covariance_determinant(vectors: DataFrame, core: float = 0.75) -> DataFrame:
         limit = stage(placed.groupBy("pool").agg(F.percentile_approx("distance", core, 1000).alias("limit")), "limits")
         nearest = placed.join(limit, "pool").where("distance <= limit")
         moments = nearest.groupBy("pool").agg(F.array(*[F.avg(c) for c in x]).alias("mean"), F.array(*[F.avg(p) for p in products]).alias("products"))
-        fit = stage(moments.mapInArrow(_whitened, "pool string, centre array<double>, factor array<double>"), "spread")
-    return fit
+        moments = stage(moments, "moments")
+        fit = moments.mapInArrow(_whitened(), FIT)
+    return moments
 
 
-def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_group: int = 300, tail: float = 1e-5) -> DataFrame:
+def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", prior_texts: float = 100.0, tail: float = 1e-5) -> DataFrame:
     """One row per text: its counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than 50 words or with more than
     half of their words in repeated three-word runs. ``kept`` is false for
     them and for texts whose distance a Gaussian would exceed with
-    probability ``tail``. A source with fewer than ``least_group`` texts in a
-    language is judged with the other small sources of that language. A
-    missing language or source counts as an empty name, a missing text as
+    probability ``tail``. Each source in a language has an estimate of its own,
+    in which that of the language counts as ``prior_texts`` texts. A missing
+    language or source counts as an empty name, a missing text as
     empty. Repeated rows are judged alike; an empty table gives an empty
     result.
     """
@@ -162,11 +184,13 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     counts = texts.mapInArrow(_counts, f"id {kind}, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = stage(counts.withColumn("base_failed", failed), "text-counts")
-    groups = counts.where("NOT base_failed").groupBy("lang", "source").count()
-    own = F.when(F.col("count") >= least_group, F.to_json(F.array("lang", "source"))).otherwise(F.to_json(F.array("lang")))
-    pools = stage(groups.select("lang", "source", own.alias("pool")), "pools")
-    vectors = counts.join(pools, ["lang", "source"], "left").select("*", *[c.alias(f"x{i}") for i, c in enumerate(_shares())])
-    fit = covariance_determinant(vectors.where("NOT base_failed").select("pool", *[f"x{i}" for i in range(DIMENSIONS)]))
+    vectors = counts.select("*", F.to_json(F.array("lang", "source")).alias("pool"), *[c.alias(f"x{i}") for i, c in enumerate(_shares())])
+    judged, x = vectors.where("NOT base_failed"), [f"x{i}" for i in range(DIMENSIONS)]
+    wide = covariance_determinant(judged.select(F.col("lang").alias("pool"), *x))
+    wide = wide.select(F.col("pool").alias("lang"), F.col("mean").alias("wide_mean"), F.col("products").alias("wide_products"))
+    sizes = judged.groupBy("pool", "lang").agg(F.count("*").alias("n"))
+    moments = covariance_determinant(judged.select("pool", *x)).join(sizes, "pool").join(wide, "lang")
+    fit = stage(moments.mapInArrow(_whitened(prior_texts), FIT), "spread")
     placed = vectors.join(fit, "pool", "left").withColumn("distance", _distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_square(1 - tail, DIMENSIONS))
     return placed.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "distance", kept.alias("kept"))

@@ -124,6 +124,15 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert sum(got[i] for i in range(400)) >= 398
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    marked = lambda seed, every: " ".join(w + "##" * (k % every == 0) for k, w in enumerate(sentences(seed, 90).split()))
+    rows = [(i, sentences(i, 90), "en", "plain", "") for i in range(600)]
+    rows += [(1000 + i, marked(i, 2), "en", "marked", "") for i in range(60)]  # unusual, but alike
+    rows += [(2000 + i, sentences(700 + i, 90), "en", "small", "") for i in range(60)] + [(3000, marked(1, 1), "en", "small", "")]
+    got = {r.doc_id: r.kept for r in quality_rules.quality_rules(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [i for i in got if not got[i]] == [3000]
+
+
 def test_filters_keep_rows_without_ids_and_one_of_repeated_rows(spark):
     rows = [(i if i % 3 else None, sentences(i, 90), "en", "a", "x") for i in range(60)]
     rows += [(7, sentences(500, 90), "en", "a", "another text under the same id")]
