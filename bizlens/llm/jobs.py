@@ -12,6 +12,7 @@ from bizlens.llm.pieces import encode_pieces
 from bizlens.llm.quality_classifier import quality_scores
 from bizlens.llm.quality_rules import quality_rules
 from bizlens.llm.secrets import find_secrets
+from bizlens.llm.token_counts import token_counts
 from bizlens.llm.token_files import new_token_folder, read_token_index, write_token_files
 from bizlens.llm.vectors import near_vectors
 
@@ -79,3 +80,9 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: where it lies in the document and in its packed sequence."""
     return pack(table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:
+    """Per document: its bytes, its tokens and whether they exceed a context of ``limit``."""
+    counts = token_counts(table(spark, tables_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)

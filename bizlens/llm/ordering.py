@@ -1,0 +1,51 @@
+"""Consecutive numbers for the rows of very large groups, and reading sorted rows group by group."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from bizlens.llm.stages import stage
+
+
+def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """``rows`` with ``pos`` (0, 1, ... in ``order`` within their group) and ``size`` (rows of the group).
+
+    Rows are dealt to tasks by ranges of group and order, so a group can fill
+    many tasks. Each task counts its own rows, and sums over the tasks' counts
+    say how many rows of a group come before. Nulls come first and a null
+    group is a group.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in (group, *order)]
+    dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    dealt = stage(dealt, "ordered").withColumn("_task", F.shiftright("_at", 33))
+    counts = dealt.groupBy(F.col(group).alias("_group"), F.col("_task").alias("_part")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    own = Window.partitionBy("_group")
+    before = F.coalesce(F.sum("_n").over(own.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.select("_group", "_part", (before - F.col("_first")).alias("_shift"), F.sum("_n").over(own).alias("size"))
+    same = dealt[group].eqNullSafe(counts["_group"]) & (F.col("_task") == F.col("_part"))
+    return dealt.join(counts, same).withColumn("pos", F.col("_at") + F.col("_shift")).drop("_at", "_task", "_group", "_part", "_shift")
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows of each value of the whole-number columns ``keys``, from sorted batches that may divide them."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names = np.stack([batch.column(c).to_numpy() for c in keys], axis=1)
+        cuts = np.concatenate([[0], np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1, [len(names)]])
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            name = tuple(names[start])
+            if held and name != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = name
+    if held:
+        yield pa.Table.from_batches(held)
