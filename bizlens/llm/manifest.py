@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.llm.ordering import key_runs, numbered
+from bizlens.llm.runs import key_runs
 from bizlens.llm.stages import stage
+from bizlens.operators.ordering import numbered
 
 #: A block holds two to this power nodes of one level.
 BLOCK_LEVELS = 10

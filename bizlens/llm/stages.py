@@ -1,26 +1,5 @@
-"""Intermediate tables of a job, stored where every executor can read them."""
+"""Intermediate tables of the operators, stored where every executor can read them."""
 
-from __future__ import annotations
+from bizlens.sources.staging import stage, stage_path
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from bizlens.session import checkpoint_root
-
-
-def stage_path(spark, name: str) -> str:
-    """A new folder for one intermediate table under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/stages/{name}-{uuid.uuid4().hex}"
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
-
-    What follows starts from the stored files, so an executor lost later
-    costs no earlier work, and the planner knows the table's true size.
-    """
-    spark = df.sparkSession
-    path = stage_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stage", "stage_path"]
