@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.clickstream import analyses as A
+from bizlens.clickstream import attribution, baskets, loading
 from bizlens.sources.tables import read_table, replace_table
 
 
@@ -133,3 +134,21 @@ def abandonment_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visit_campaign_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.campaign_overlap(_events(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def event_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the events in several batches into the stored event table, each event once; parts loaded earlier are skipped."""
+    return loading.load_all_events(spark, tables_dir)
+
+
+def ad_click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.ad_click_attribution(_events(spark, tables_dir), _users(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def ad_click_attribution_by_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.ad_click_attribution_by_page(_events(spark, tables_dir), _users(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules between products bought together in at least one basket of a hundred."""
+    return baskets.association_rules(baskets.purchased_baskets(_events(spark, tables_dir), _pages(spark, tables_dir)))

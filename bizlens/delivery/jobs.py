@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.delivery import analyses as A
+from bizlens.delivery import peaks
 from bizlens.sources.tables import read_table, replace_table
 
 
@@ -150,3 +151,7 @@ def net_revenue_after_runner_fee(spark: SparkSession, tables_dir: str) -> DataFr
 
 def hour_of_day_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.hour_of_day_order_volume(items(spark, tables_dir))
+
+
+def peak_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peaks.peak_deliveries(orders(spark, tables_dir))

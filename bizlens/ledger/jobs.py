@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.ledger import analyses as A
+from bizlens.ledger import storage
 from bizlens.sources.tables import read_table
 
 
@@ -62,3 +63,7 @@ def running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def active_customers_exclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.active_customers_exclusive(_txns(spark, tables_dir))
+
+
+def storage_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.storage_demand(read_table(spark, tables_dir, "customer_transactions"))

@@ -21,7 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import percent, round_half_up, round_mean
-from bizlens.operators.percentiles import approx_percentiles, bucketed_discrete_percentiles
+from bizlens.operators.joins import with_total
+from bizlens.operators.ordering import numbered
+from bizlens.operators.percentiles import approx_percentiles, bracketed_percentiles
+from bizlens.sources.staging import stage
 
 MONEY = "decimal(28,2)"
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -73,22 +76,18 @@ def basket_breadth(sales: DataFrame) -> DataFrame:
     )
 
 
-def _rounded_net(sales: DataFrame) -> DataFrame:
-    per_txn = line_amounts(sales).groupBy("txn_id").agg(F.sum("net").alias("net"))
-    return per_txn.select(round_half_up(F.col("net"), 2, 28).alias("v"))
+def _rounded_net(sales: DataFrame, *keys: str) -> DataFrame:
+    per_txn = line_amounts(sales).groupBy("txn_id", *keys).agg(F.sum("net").alias("net"))
+    return per_txn.select(*keys, round_half_up(F.col("net"), 2, 28).alias("v"))
 
 
-def basket_revenue_quartiles(sales: DataFrame) -> DataFrame:
-    """Exact discrete quartiles of the rounded net revenue per transaction.
+def _quartile_columns():
+    return [F.max(F.when(F.col("p") == p, F.col("value"))).cast(MONEY).alias(name) for name, p in QUARTILES.items()]
 
-    Computed by value ranges (see ``bucketed_discrete_percentiles``), so no
-    task holds every distinct transaction value.
-    """
-    v = _rounded_net(sales)
-    per_p = bucketed_discrete_percentiles(v, "v", list(QUARTILES.values()), scale=2)
-    return per_p.agg(
-        *[F.max(F.when(F.col("p") == p, F.col("value"))).cast(MONEY).alias(name) for name, p in QUARTILES.items()]
-    )
+
+def basket_revenue_quartiles(sales: DataFrame) -> DataFrame:
+    """Exact discrete quartiles of the rounded net revenue per transaction (see ``bracketed_percentiles``)."""
+    return bracketed_percentiles(_rounded_net(sales), "v", list(QUARTILES.values())).agg(*_quartile_columns())
 
 
 def basket_revenue_quartiles_approx(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -121,11 +120,8 @@ def mean_discount_rate(sales: DataFrame) -> DataFrame:
 
 def basket_revenue_quartiles_by_member(sales: DataFrame) -> DataFrame:
     """Exact discrete quartiles of net revenue per transaction for each membership value that occurs."""
-    parts = []
-    for member in (True, False, None):
-        own = sales.where(F.col("member").eqNullSafe(F.lit(member).cast("boolean")))
-        parts.append(basket_revenue_quartiles(own).select(F.lit(member).cast("boolean").alias("member"), *QUARTILES))
-    return parts[0].union(parts[1]).union(parts[2]).where("p50 IS NOT NULL")
+    per_p = bracketed_percentiles(_rounded_net(sales, "member"), "v", list(QUARTILES.values()), group="member")
+    return per_p.groupBy("member").agg(*_quartile_columns())
 
 
 def member_revenue(sales: DataFrame) -> DataFrame:
@@ -134,3 +130,28 @@ def member_revenue(sales: DataFrame) -> DataFrame:
     return per_txn.groupBy("member").agg(
         round_mean(F.sum("net"), F.count("net"), total_scale=4, scale=2, precision=28).alias("avg_revenue")
     )
+
+
+def product_report(sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per product with sales: units, net revenue, share and rank within its category, and how many transactions hold it.
+
+    ``categories`` has ``product_id`` and ``category``; NULL is a category.
+    Unknown quantities, prices and discounts add nothing. ``category_rank`` is
+    1 plus the products of the category with a higher net revenue; they are
+    counted by ranges of revenue, so a category with most products fills many
+    tasks. ``category_share`` and ``penetration`` are percentages.
+    """
+    per_line = line_amounts(sales).groupBy("prod_id", "txn_id").agg(F.sum("qty").alias("qty"), F.sum("net").alias("net"))
+    totals = per_line.groupBy("prod_id").agg(F.sum("qty").alias("qty"), F.sum("net").alias("net"), F.count("*").alias("txns"))
+    money = round_half_up(F.coalesce("net", F.lit(0).cast("decimal(38,4)")), 2, 28)
+    named = totals.join(categories, totals["prod_id"] == categories["product_id"]).select(
+        "product_id", "category", F.coalesce("qty", F.lit(0)).cast("bigint").alias("quantity"), money.alias("net_revenue"), "txns"
+    )
+    placed = stage(numbered(named.withColumn("_lower", -F.col("net_revenue")), "category", ["_lower"]), "product-ranks")
+    peers = placed.groupBy("name", "net_revenue").agg((F.min("pos") + 1).alias("category_rank"))
+    sums = placed.groupBy("name").agg(F.sum("net_revenue").cast("double").alias("_category"))
+    every = sales.agg(F.count_distinct("txn_id").cast("double").alias("_txns"))
+    share = F.when(F.col("_category") != 0, 100 * F.col("net_revenue").cast("double") / F.col("_category"))
+    return with_total(placed.join(peers, ["name", "net_revenue"]).join(sums, "name"), every).select(
+        "product_id", "category", "quantity", "net_revenue", share.alias("category_share"), "category_rank", (100 * F.col("txns") / F.col("_txns")).alias("penetration")
+    )

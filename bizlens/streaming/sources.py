@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from bizlens.sources.files import is_folder
 from bizlens.sources.schemas import schema_of
 from bizlens.sources.tables import table_path
 
@@ -22,9 +21,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     """
     base = base_dir.rstrip("/")
     reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
-    single = f"{base}/{name}.parquet"
     path = table_path(base, name)
-    if path == single and not os.path.isdir(single):
+    if not is_folder(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     return reader.parquet(path)
 

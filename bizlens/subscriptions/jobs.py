@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.sources.tables import read_table, replace_table
 from bizlens.subscriptions import analyses as A
+from bizlens.subscriptions import churn, revenue
 
 
 def _subs(spark, d):
@@ -67,3 +68,11 @@ def payment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_plan_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.monthly_plan_starts(_subs(spark, tables_dir))
+
+
+def recurring_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.recurring_revenue_bridge(_subs(spark, tables_dir))
+
+
+def subscriber_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn.subscriber_churn_risk(_subs(spark, tables_dir))

@@ -54,6 +54,16 @@ def test_stream_resumes_and_ends_equal_to_batch(spark, data_root, folder, job, t
     assert_same(again, expected_sql(domain)[batch], tables_dir)
 
 
+@pytest.mark.parametrize("job,table,domain,batch", CASES, ids=[c[0] for c in CASES])
+def test_a_folder_behind_a_uri_is_read(spark, data_root, job, table, domain, batch):
+    tables_dir = os.path.join(data_root, "odd")
+    root, slices = _land(tables_dir, table, 2)
+    os.makedirs(os.path.join(root, f"{table}.parquet"))
+    for k, part in enumerate(slices):
+        pq.write_table(part, os.path.join(root, f"{table}.parquet", f"part-{k}.parquet"))
+    assert_same(getattr(jobs, job)(spark, f"file://{root}"), expected_sql(domain)[batch], tables_dir)
+
+
 def test_a_damaged_log_is_an_error_and_an_absent_one_is_empty(spark):
     from bizlens.streaming.changelog import ChangeLog
 
