@@ -35,6 +35,12 @@ JOINERS = [ALPHABET.index(c) for c in b"+/_=-"]
 #: ordinary ones as often as each character occurs. Few samples leave usable models.
 SMOOTHING = {"random": 20.0 * SIZE, "ordinary": 5.0}
 
+#: Program names write the same words in capitals or joined by them. A lower-case pair
+#: counts this often again in capitals, after a capital, and as the joint of two words.
+CAPITALS, INITIALS, HUMPS = 0.2, 0.1, 0.03
+#: A string counts as random from this part of the way between the means of ordinary and random ones.
+LIMIT = 0.6
+
 #: A part between joining characters that is shorter says nothing by itself and goes with a random one beside it.
 LEAST_PART = 4
 
@@ -74,10 +80,22 @@ def _samples(batches):
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(secret[pair]), pa.array(ordinary[pair])], ["pair", "random", "ordinary"])
 
 
+def with_names(ordinary: np.ndarray) -> np.ndarray:
+    """Pair counts of ordinary strings with those that program names made of the same words would add."""
+    upper, lower = slice(0, 26), slice(26, 52)
+    words = ordinary[lower, lower]
+    joints = np.outer(words.sum(axis=0), words.sum(axis=1)) / max(words.sum(), 1.0)
+    out = ordinary.copy()
+    out[upper, upper] += CAPITALS * words
+    out[upper, lower] += INITIALS * words
+    out[lower, upper] += HUMPS * joints
+    return out
+
+
 def fit_ratio(pairs: np.ndarray, random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each character pair between random and ordinary strings.
 
-    Ratios are counted from the middle between the means that the two models
+    Ratios are counted from a limit between the means that the two models
     expect of their own strings, so a string whose mean is positive is random.
     """
     logs, weights = [], []
@@ -85,6 +103,7 @@ def fit_ratio(pairs: np.ndarray, random: np.ndarray, ordinary: np.ndarray) -> np
         table = np.zeros((SIZE + 1) ** 2)
         table[pairs] = counts
         table = table.reshape(SIZE + 1, SIZE + 1)[:SIZE, :SIZE]
+        table = with_names(table) if kind == "ordinary" else table
         single = table.sum(axis=0) + 1 if kind == "ordinary" else np.ones(SIZE)
         table = table + SMOOTHING[kind] * single / single.sum()
         logs.append(np.log(table / table.sum(axis=1, keepdims=True)))
@@ -92,9 +111,10 @@ def fit_ratio(pairs: np.ndarray, random: np.ndarray, ordinary: np.ndarray) -> np
     pair_ratio = logs[0] - logs[1]
     pair_ratio[JOINERS, :] = 0
     pair_ratio[:, JOINERS] = 0
-    middle = sum((weight * pair_ratio).sum() for weight in weights) / 2
+    random_mean, ordinary_mean = ((weight * pair_ratio).sum() for weight in weights)
+    limit = LIMIT * random_mean + (1 - LIMIT) * ordinary_mean
     ratio = np.zeros((SIZE + 1, SIZE + 1))
-    ratio[:SIZE, :SIZE] = pair_ratio - middle
+    ratio[:SIZE, :SIZE] = pair_ratio - limit
     return ratio
 
 
@@ -108,21 +128,23 @@ def train_ratio(docs: DataFrame, text_column: str = "text") -> np.ndarray:
 
 def best_stretches(scores: list[float]) -> list[tuple[int, int]]:
     """Stretches of the highest sums, first and last place inclusive, none of which gains by growing or splitting."""
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before the first, sum up to the last
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before the first, sum up to the last, place of the nearest lower start
     total = 0.0
     for k, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        new = (k, k, before, total)
+        first = k
         while True:
-            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][2] < new[2]), None)
-            if j is None or found[j][3] >= new[3]:
+            j = len(found) - 1
+            while j >= 0 and found[j][2] >= before:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= total:
                 break
-            new = (found[j][0], k, found[j][2], total)
+            first, _, before, _, _ = found[j]
             del found[j:]
-        found.append(new)
-    return [(a, b) for a, b, _, _ in found]
+        found.append((first, k, before, total, j))
+    return [(a, b) for a, b, _, _, _ in found]
 
 
 def random_stretches(codes: np.ndarray, known: np.ndarray, ratio: np.ndarray) -> list[tuple[int, int]]:
