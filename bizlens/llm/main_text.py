@@ -48,8 +48,11 @@ NEVER_FRAME = frozenset("nav header footer aside button dialog menu".split())
 #: Elements that may stand in a paragraph without ending it.
 IN_PARAGRAPH = INLINE | HIDDEN | (VOID - {"hr"}) | frozenset("button label meter output picture progress rp rt ruby slot".split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*[^\s\"'>][^\s>]*|[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+HEADING = re.compile("h[1-6]")
+#: A class such as ``no-ad`` says that a part is not of that kind.
+DENIED = re.compile(r"\b(?:no|not|non|without)[_-]\S*")
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in HIDDEN}
 
 #: Words counted beforehand for each mark in ``BESIDE`` as lying outside the main text.
@@ -89,8 +92,10 @@ def _marks(name: str, attributes: str) -> tuple[frozenset[str], frozenset[str]]:
     """Name, classes, ids and role of an element, and those of them that mark parts beside the article."""
     found = {name}
     if "=" in attributes:
-        for values in NAMES.findall(attributes):
-            found.update(f".{x}" for x in re.split(r"[\s_-]+", "".join(values).lower()) if x)
+        for attribute, *values in NAMES.findall(attributes):
+            if attribute.lower() == "id" and HEADING.fullmatch(name):
+                continue  # a link target made from the heading's own words
+            found.update(f".{x}" for x in re.split(r"[\s_-]+", DENIED.sub("", "".join(values).lower())) if x)
     return frozenset(found), frozenset(m for m in found if m.lstrip(".") in BESIDE)
 
 

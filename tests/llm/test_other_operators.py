@@ -93,6 +93,11 @@ def test_marked_paragraphs_and_links_are_left_out():
     assert main_text.main_text(page(text), scores) == "One two three four five"
 
 
+def test_headings_denied_classes_and_odd_attributes_stay():
+    text = "<h2 id=related-work>Related work</h2><p class='no-ad'>one</p><h2 id='search'>Search</h2><p title=it's>two</p><a href=/x?a='b>three</a>"
+    assert main_text.main_text(page(text), made_up_scores()) == "Related work one Search two three"
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, tables_dir):
     import sentencepiece
 
