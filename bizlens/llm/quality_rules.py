@@ -95,10 +95,22 @@ def chi_square(share: float, dimensions: int) -> float:
     return dimensions * (1 - step + NormalDist().inv_cdf(share) * step**0.5) ** 3
 
 
+def below_chi_square(value: float, dimensions: int) -> float:
+    """Share of the chi-square distribution below ``value``, by the same formula."""
+    step = 2 / (9 * dimensions)
+    return NormalDist().cdf(((value / dimensions) ** (1 / 3) - 1 + step) / step**0.5)
+
+
+#: Share of a pool's texts that its moments rest on.
+CORE = 0.75
+#: The nearest texts spread less than all of them; for a Gaussian by this factor.
+CORE_SPREAD = below_chi_square(chi_square(CORE, DIMENSIONS), DIMENSIONS + 2) / CORE
+
+
 def _covariance(mean: np.ndarray, products: list[float]) -> np.ndarray:
     spread = np.zeros((DIMENSIONS, DIMENSIONS))
     spread[np.tril_indices(DIMENSIONS)] = products
-    return spread + np.tril(spread, -1).T - np.outer(mean, mean)
+    return (spread + np.tril(spread, -1).T - np.outer(mean, mean)) / CORE_SPREAD
 
 
 def _whitened(prior_texts: float = 0.0):
@@ -142,7 +154,7 @@ def _distance():
     return total
 
 
-def covariance_determinant(vectors: DataFrame, core: float = 0.75) -> DataFrame:
+def covariance_determinant(vectors: DataFrame) -> DataFrame:
     """``pool``, ``mean``, ``products``: moments of the tightest part of each pool.
 
     ``vectors`` has ``pool`` and the coordinates ``x0`` to ``x4``.
@@ -158,7 +170,7 @@ def covariance_determinant(vectors: DataFrame, core: float = 0.75) -> DataFrame:
     products = [x[i] * x[j] for i in range(DIMENSIONS) for j in range(i + 1)]
     for _ in range(CONCENTRATION_STEPS):
         placed = vectors.join(fit, "pool").withColumn("distance", _distance()).drop("centre", "factor")
-        limit = stage(placed.groupBy("pool").agg(F.percentile_approx("distance", core, 1000).alias("limit")), "limits")
+        limit = stage(placed.groupBy("pool").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), "limits")
         nearest = placed.join(limit, "pool").where("distance <= limit")
         moments = nearest.groupBy("pool").agg(F.array(*[F.avg(c) for c in x]).alias("mean"), F.array(*[F.avg(p) for p in products]).alias("products"))
         moments = stage(moments, "moments")
