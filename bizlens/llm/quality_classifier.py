@@ -172,6 +172,7 @@ def train_quality(texts: DataFrame, training_rows: int = 8000) -> tuple[np.ndarr
     junk = dict(zip(seen.tolist(), fit_labellers(seen, counts).tolist()))
     share = min(1.0, training_rows / counts.sum())
     picked = texts.select("text").where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 30)) < int(share * (1 << 30)))
+    picked = picked.distinct()  # a text that many rows share counts once
     shapes = stage(picked.mapInArrow(_shapes, "votes long, shapes binary"), "shapes").coalesce(1)
     fitted = shapes.mapInArrow(_trained(junk), "weights array<double>").first()
     return np.array(fitted["weights"]) if fitted else np.zeros(FEATURES + 1), junk

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +35,13 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = struct.Struct("<IBI")
 HEADER = struct.Struct("<II")
+#: Stands for a missing document id in files.
+NO_ID = -(1 << 63)
+
+
+def checksum(ids: bytes) -> int:
+    """Checksum of a frame's content in the seek table: the low half of its XXH64."""
+    return xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -52,7 +60,7 @@ class TokenFileWriter:
         """``ids``: the document's ids, four bytes each."""
         frame = self.compressor.compress(ids)
         self.stream.write(frame)
-        self.entries.append((len(frame), len(ids), zlib.crc32(ids)))
+        self.entries.append((len(frame), len(ids), checksum(ids)))
         self.documents.append(document)
 
     def close(self) -> None:
@@ -84,7 +92,7 @@ class TokenFile:
     def frame(self, k: int) -> bytes:
         """Ids of the document at position ``k``; raises ValueError if its checksum is wrong."""
         ids = self.decompressor.decompress(self._read(int(self.offsets[k]), int(self.entries["compressed"][k]))) if self.entries["size"][k] else b""
-        if zlib.crc32(ids) != self.entries["checksum"][k]:
+        if checksum(ids) != self.entries["checksum"][k]:
             raise ValueError(f"document {self.documents[k]} is damaged")
         return ids
 
@@ -127,7 +135,8 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
     One row per file: ``part`` (files follow each other in this order),
     ``file``, ``documents``, ``tokens`` and ``start``, the ids in all files
     before it. A missing or empty text is its end id alone. Ids of documents
-    are whole numbers; equal ones lie side by side. A task that runs twice
+    are whole numbers; equal ones lie side by side, and documents without one
+    come first. A task that runs twice
     writes two files, and only the finished one is listed, so a lost executor
     does no harm. Without rows the list is empty.
     """
@@ -136,7 +145,7 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     store, inside = open_store(folder)
     store.create_dir(inside, recursive=True)
-    ordered = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).repartitionByRange(parts, "id").sortWithinPartitions("id")
+    ordered = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text")).repartitionByRange(parts, "id").sortWithinPartitions("id")
     files = stage(ordered.mapInArrow(_written(folder, path, end_id), "part long, file string, documents long, tokens long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
@@ -155,7 +164,8 @@ def _read_back(folder: str):
                         counts.append(len(ids) // 4)
                         sums.append(zlib.crc32(ids))
                     starts = start + np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(file.documents.astype(np.int64)), pa.array(starts), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
+                    names = file.documents.astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(names, mask=names == NO_ID), pa.array(starts), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
 
     return run
 

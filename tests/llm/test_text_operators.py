@@ -7,9 +7,11 @@ import os
 import random
 import re
 import tempfile
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bizlens.llm import near_dedup, packing, quality_classifier, quality_rules, secrets, token_files
@@ -196,6 +198,19 @@ def test_secrets_joined_to_words_and_to_other_secrets(spark, tables_dir):
     assert {i: [text[s.start : s.end] for s in got[i]] for i, (text, _) in cases.items()} == {i: want for i, (_, want) in cases.items()}
 
 
+def test_program_names_stay_and_long_runs_take_linear_time(spark, tables_dir):
+    # all credentials here are invented for this test
+    names = "MAX_BUFFER_SIZE_LIMIT CONFIG_NETFILTER_XT_MATCH getElementsByTagNameAndClass AbstractSingletonProxyFactoryBean ERROR_INVALID_HANDLE_STATE"
+    keys = ["q8Zr4LwXv2KfTy9PbN7cHsJd", "xKJhQwZpLmRtVbNcYdFgSaEu", "7Gh2kLp9QwErTy5UiOzXc3Vb"]
+    run = "".join(random.Random(k).choice(["the-", "and/", "zq8X", "Kw4_"]) for k in range(250_000))
+    ratio = secrets.train_ratio(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    found = secrets.spans_of(pa.array([names, *keys]), ratio)
+    assert found == [[], *[[(0, len(k), 3)] for k in keys]]
+    started = time.process_time()
+    secrets.spans_of(pa.array([run]), ratio)
+    assert time.process_time() - started < 30
+
+
 def encoded(name: str, text: str | None, end: int) -> np.ndarray:
     from tokenizers import Tokenizer
 
@@ -249,6 +264,13 @@ def test_token_files_give_back_every_document(spark, texts):
         assert token_files.TokenFile(source).find(1).tolist() == [2]
 
 
+def test_documents_without_ids_come_first(spark):
+    docs = spark.createDataFrame([(5, "a"), (None, "b"), (None, None)], "doc_id long, text string")
+    folder = tempfile.mkdtemp(prefix="ids-")
+    index = token_files.read_token_index(spark, folder, token_files.write_token_files(docs, folder)).collect()
+    assert sorted((r.start, r.doc_id) for r in index if r.doc_id) == [(3, 5)] and len(index) == 3
+
+
 def test_a_damaged_token_file_is_an_error():
     import io
 
