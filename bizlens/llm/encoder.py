@@ -13,7 +13,7 @@ from array import array
 from string import punctuation
 
 #: Words that a table takes before it becomes the older one.
-TABLE_ROWS = 300_000
+TABLE_ROWS = 900_000
 #: First character after the Latin letters, whose classes are the same in all Unicode versions.
 LATIN_END = "\u0250"
 
@@ -34,37 +34,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.lead = " " if keeps_spaces else ""
-        self.table: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.older_table: dict[str, bytes] = {}
-        self.older_parts: dict[str, bytes] = {}
+        self.table: dict[str, bytes] = {}  # words that follow a space
+        self.bare: dict[str, bytes] = {} if keeps_spaces else self.table  # line breaks, and what follows them or ends a word
+        self.older = self.table, self.bare
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _cut(self, word: str) -> list[str]:
-        """The parts of a word that the tokenizer encodes independently of each other."""
+    def _cut(self, word: str) -> tuple[str, list[str]]:
+        """The parts of a word that the tokenizer encodes independently of each other; the first follows the space."""
         lines = word.split("\n")
         if len(lines) > 1 and any(not x or x[0].isspace() or x[-1].isspace() for x in lines):
-            return [self.lead + word]
+            return word, []
         out = []
         for k, line in enumerate(lines):
-            out += ["\n"] * (k > 0)
+            if k:
+                out.append("\n")
             core = line.rstrip(punctuation)
-            lead = "" if k else self.lead
-            if core and core[-1] < LATIN_END and core[-1].isalnum():
-                out += [lead + core, line[len(core) :]]
+            if core and core != line and core[-1] < LATIN_END and core[-1].isalnum():
+                out += [core, line[len(core) :]]
             else:
-                out.append(lead + line)
-        return out
+                out.append(line)
+        return out[0], out[1:]
+
+    def _fill(self, table: dict[str, bytes], older: dict[str, bytes], texts: set[str], lead: str) -> None:
+        """Put the ids of ``texts`` into a table, from the older one where it has them."""
+        table.update((x, older[x]) for x in texts if x in older)
+        new = [x for x in texts if x not in table]
+        if new:
+            table.update(zip(new, self._ids([lead + x for x in new] if lead else new)))
 
     def _learn(self, words: list[str]) -> None:
-        cut = [self._cut(w) for w in words]
-        missing = {p for parts in cut for p in parts if p not in self.parts}
-        self.parts.update((p, self.older_parts[p]) for p in missing if p in self.older_parts)
-        new = [p for p in missing if p not in self.older_parts]
-        self.parts.update(zip(new, self._ids(new)))
-        self.table.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in zip(words, cut))
+        cut = {w: self._cut(w) for w in words}
+        self._fill(self.table, self.older[0], {first for first, _ in cut.values() if first not in self.table}, self.lead)
+        self._fill(self.bare, self.older[1], {x for _, rest in cut.values() for x in rest if x not in self.bare}, "")
+        self.table.update((w, self.table[first] + b"".join([self.bare[x] for x in rest])) for w, (first, rest) in cut.items() if rest)
 
     def encode(self, text: str) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers."""
@@ -77,12 +81,12 @@ class WordEncoder:
         if self.lead and any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *new)):
             return self._ids([text])[0]
         if new:
-            if len(self.table) + len(new) > TABLE_ROWS:
-                self.older_table, self.table = self.table, {}
-                self.older_parts, self.parts = self.parts, {}
+            if len(self.table) + len(self.bare) + len(new) > TABLE_ROWS:
+                self.older, self.table = (self.table, self.bare), {}
+                self.bare = {} if self.lead else self.table
                 new = set(rest)
-            self.table.update((w, self.older_table[w]) for w in new if w in self.older_table)
-            self._learn([w for w in new if w not in self.older_table])
+            self.table.update((w, self.older[0][w]) for w in new if w in self.older[0])
+            self._learn([w for w in new if w not in self.table])
         head = self._ids([first])[0] if first else b""
         return head + b"".join(map(self.table.__getitem__, rest))
 
