@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from bizlens.llm.words import blocks
 
 MARK = "▁"
-TABLE_ROWS = 400_000
+#: Words that a table takes before it becomes the older one, whose words stay known until the next is full.
+TABLE_ROWS = 600_000
 
 
 class PieceTransducer:
@@ -60,6 +61,7 @@ class PieceTransducer:
         self.sizes = {end: sorted(lengths, reverse=True) for end, lengths in sizes.items()}
         self.arcs: dict[tuple[str, str], bool] = {}
         self.paths: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def merge(self, text: str) -> list[str]:
         """Join neighbouring parts of ``text``, best-scored piece first and leftmost first, while any can be."""
@@ -116,7 +118,7 @@ class PieceTransducer:
         for k in range(1, len(word) + 1):
             if k == len(word) or word[k - 1 : k + 1] not in joined:
                 part = word[at:k]
-                path = paths.get(part)
+                path = paths.get(part) or self.older.get(part)
                 if path is None:
                     path = paths[part] = self.shortest_path(part)
                 out += path
@@ -143,9 +145,8 @@ class PieceTransducer:
             path = self.paths.get(word)
             if path is None:
                 if len(self.paths) >= TABLE_ROWS:
-                    self.paths.clear()
-                path = self.path_of(word)
-                self.paths[word] = path
+                    self.older, self.paths = self.paths, {}
+                path = self.paths[word] = self.older.get(word) or self.path_of(word)
             out += path
         return out
 
