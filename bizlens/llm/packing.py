@@ -2,9 +2,10 @@
 
 Each text becomes a vector of hashed word counts, projected to three
 dimensions. A Hilbert curve through that space gives one key per text, and
-texts with similar words get neighbouring keys. Spark range-sorts by key, and
-each partition fills its sequences with the texts as they come, cutting a
-text where a sequence is full. What is left at a partition's end becomes
+texts with similar words get neighbouring keys. The curve is cut into ranges
+that hold about the same length of text, and each range fills its sequences
+with the texts as they come along the curve, cutting a text where a sequence
+is full. What is left at a partition's end becomes
 sequences whose lengths are powers of two, so nothing needs padding.
 """
 
@@ -24,6 +25,11 @@ from bizlens.llm.words import Words, blocks
 DIMENSIONS = 3
 BITS = 10
 BUCKETS = 4096
+#: Texts with equal keys are spread over so many places by their ids, so that copies can fill several ranges.
+SPOTS = 1 << 20
+#: One text in this many decides where the curve is cut; texts weigh by this many characters.
+SAMPLED = 16
+WEIGHT = 2000
 
 _PROJECTION = np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS))
 
@@ -67,7 +73,34 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def _keys(batches):
     for batch in blocks(batches, "text"):
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hilbert_keys(project(batch.column("text"))))], ["id", "text", "curve"])
+        yield pa.RecordBatch.from_arrays([batch.column("spot"), pa.array(hilbert_keys(project(batch.column("text")))), batch.column("weight")], ["spot", "curve", "weight"])
+
+
+def _ranges(cuts: np.ndarray):
+    """Add each text's key and the number of the range that it lies in."""
+
+    def run(batches):
+        for batch in blocks(batches, "text"):
+            curve = hilbert_keys(project(batch.column("text")))
+            part = np.searchsorted(cuts, curve * SPOTS + batch.column("spot").to_numpy(), side="right")
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text"), pa.array(curve), pa.array(part.astype(np.int32))], ["id", "text", "curve", "part"])
+
+    return run
+
+
+def curve_cuts(texts: DataFrame, parts: int) -> np.ndarray:
+    """Where to cut the curve so that each of ``parts`` ranges holds about the same length of text.
+
+    One text in ``SAMPLED`` is looked at, picked by its id, and counts once
+    for every ``WEIGHT`` characters. The cuts decide which task packs a text,
+    not what is packed.
+    """
+    picked = texts.where(F.pmod(F.xxhash64(F.lit("cut"), "id"), F.lit(SAMPLED)) == 0)
+    weighed = picked.withColumn("weight", F.coalesce(F.length("text"), F.lit(0)) / WEIGHT + 1).select("spot", "text", F.col("weight").cast("int").alias("weight"))
+    keys = weighed.mapInArrow(_keys, "spot long, curve long, weight int")
+    places = keys.select((F.col("curve") * SPOTS + F.col("spot")).alias("place"), F.explode(F.sequence(F.lit(1), "weight")))
+    cuts = places.agg(F.percentile_approx("place", [k / parts for k in range(1, parts)] or [0.5], 20 * parts + 1000)).first()[0]
+    return np.array(cuts if parts > 1 and cuts else [], np.int64)
 
 
 def tail_lengths(tokens: int) -> list[int]:
@@ -154,7 +187,7 @@ def pack(
     with ``end_id``; ``sequence_id`` and ``offset`` locate it in the packed
     sequences. Sequences hold ``length`` tokens or a smaller power of two and
     are never padded. A missing or empty text is its end id alone. Copies get
-    the same key and lie side by side, in order of their ids. ``with_ids``
+    the same key and lie side by side, in order of their ids within a range. ``with_ids``
     adds the token ids themselves. ``tokenizer`` is the path of a tokenizer
     file on the executors, by default ``word_bpe_49k.json`` in the folder
     that TOKENIZER_DIR names.
@@ -163,8 +196,9 @@ def pack(
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[id_column].dataType.simpleString()
-    keyed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(_keys, f"id {kind}, text string, curve long")
-    ordered = keyed.repartitionByRange(parts, "curve", "id").sortWithinPartitions("curve", "id").select("id", "text")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.pmod(F.xxhash64(id_column), F.lit(SPOTS)).alias("spot"))
+    keyed = texts.mapInArrow(_ranges(curve_cuts(texts, parts)), f"id {kind}, text string, curve long, part int")
+    ordered = keyed.repartitionById(parts, "part").sortWithinPartitions("curve", "id").select("id", "text")
     schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids array<int>" * with_ids
     arrow_kind = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
     return ordered.mapInArrow(_packed(path, length, end_id, arrow_kind, with_ids), schema).withColumnRenamed("id", id_column)
