@@ -1,16 +1,20 @@
 """Main text of web pages as the best-scoring run of words and tags.
 
-A page is read as a sequence of text blocks and the tags between them. Text in
-``article`` or ``main`` scores high and text in parts beside it, such as menus
-and adverts, low. On pages without such elements, text scores by the classes
-around it. One linear scan finds the contiguous region with the highest sum.
-The region then takes in the rest of the element that holds it, so that an
-advert in an article does not cut off what follows. Blocks whose own words score
-negative, such as that advert, are left out.
-
-The scores are log-odds learned from pages that mark their main text. Names such
-as ``ul`` or ``div`` say how a text is laid out and not what it is for, so they
-carry no score, and neither does an element around the whole page.
+A page is read as a sequence of text blocks and the tags between them. Words
+score by the elements and classes around them: high in ``article`` or ``main``,
+low in whatever stands beside the main text on other pages. One linear scan finds
+the contiguous region with the highest sum. On pages without ``article`` and
+``main`` this also cuts off menus that are mere lists of links. The region then
+takes in the rest of the element that holds it, so that an advert in an article
+does not cut off what follows. Blocks whose own words score negative, such as
+that advert, are left out.
+
+All scores are log-odds learned from pages that mark their main text; without
+them no text is found. A list of names that usually mark adverts, menus and the
+like serves the learning only: it labels such parts inside an article, and it
+stands in for names that the pages never use. Names such as ``ul`` or ``div`` say
+how a text is laid out and not what it is for, so they carry no score, and neither
+does an element around the whole page.
 """
 
 from __future__ import annotations
@@ -58,6 +62,10 @@ HIDDEN_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in HIDD
 #: Words counted beforehand for each mark in ``BESIDE`` as lying outside the main text.
 PRIOR_WORDS = 50.0
 STRONGEST = 6.0
+#: Log-odds from which a class or element alone speaks against a text, about 19 words in 20 outside the main text.
+AGAINST = -3.0
+#: Name under which text that consists mostly of links is counted.
+LINKS = "a"
 
 
 @dataclass(eq=False, slots=True)
@@ -75,12 +83,14 @@ class Block:
     """Text between two dividing tags, with what surrounds it.
 
     ``around`` are the elements around it, outermost first and without
-    ``html`` and ``body``, and ``tags`` are the tags since the last block.
+    ``html`` and ``body``, and ``tags`` are the dividing tags since the last one.
+    ``linked`` says that more than half of the text lies in links.
     """
 
     text: str
     around: tuple[Element, ...]
     tags: list[str]
+    linked: bool = False
 
     @property
     def size(self) -> int:
@@ -114,13 +124,17 @@ def read_blocks(page: str) -> Iterator[Block]:
     around: list[tuple[str, tuple[Element, ...]]] = [("", ())]
     parts: list[str] = []
     tags: list[str] = []
-    at, size = 0, len(page)
+    links: list[str] = []
+    at, size, in_link = 0, len(page), False
 
     def block():
-        text = " ".join(html.unescape("".join(parts)).split())
+        whole = "".join(parts)
+        text = " ".join(html.unescape(whole).split())
+        linked = 2 * len("".join(links).strip()) > len(whole.strip())
         parts.clear()
+        links.clear()
         if text:
-            out = Block(text, around[-1][1], tags.copy())
+            out = Block(text, around[-1][1], tags.copy(), linked)
             tags.clear()
             return out
 
@@ -129,10 +143,14 @@ def read_blocks(page: str) -> Iterator[Block]:
         if not token:
             break
         parts.append(page[at : token.start()])
+        if in_link:
+            links.append(parts[-1])
         at = token.end()
         if not token[2]:
             continue
         name = token[2].lower()
+        if name == "a":
+            in_link = not token[1]
         if name not in INLINE and (done := block()):
             yield done
         if token[1]:
@@ -144,7 +162,8 @@ def read_blocks(page: str) -> Iterator[Block]:
             continue
         if name not in IN_PARAGRAPH and (depth := _open(around, "p")):
             del around[depth:]
-        tags.append(name)
+        if name not in INLINE:
+            tags.append(name)
         if name in HIDDEN and not token[3].endswith("/"):
             end = HIDDEN_END[name].search(page, at)
             at = end.end() if end else size
@@ -192,7 +211,7 @@ def _beside(block: Block, frame: frozenset[int]) -> set[str]:
     return {m for e in block.around if e.beside and e.at not in frame for m in e.beside}
 
 
-def _plain(block: Block) -> set[str]:
+def _classes(block: Block) -> set[str]:
     """Classes, ids and roles around a block whose meaning is not known beforehand."""
     return {m for e in block.around for m in e.marks - e.beside if m[0] == "."}
 
@@ -201,7 +220,7 @@ def label_counts(page: str) -> Counter:
     """Words and tags inside and outside the marked article of one page; nothing if it marks none.
 
     What lies in a part known to be beside the article counts for that part's
-    marks alone. The empty name counts all other words.
+    marks and for links. The empty name counts all other words.
     """
     found = list(read_blocks(page))
     out: Counter = Counter()
@@ -209,7 +228,7 @@ def label_counts(page: str) -> Counter:
     for b in found if marked else ():
         beside = _beside(b, frame)
         content = {e.name for e in b.around} & CONTENT
-        for mark in beside or {"", *content, *_plain(b)}:
+        for mark in (beside or {"", *content, *_classes(b)}) | ({LINKS} if b.linked else set()):
             out["word", mark, bool(content) and not beside] += b.size
         for tag in b.tags:
             if not beside or tag in BESIDE:
@@ -228,17 +247,14 @@ def _labelled(batches):
 
 
 def fit_scores(rows: list[tuple[str, str, bool, int]]) -> dict[tuple[str, str], float]:
-    """Log-odds of lying in the main text for each mark and tag; those of classes are relative to all text."""
+    """Log-odds of lying in the main text for each mark and tag; the empty name stands for all text in no known part."""
     counts = Counter({(kind, name, inside): float(n) for kind, name, inside, n in rows})
     names = {(kind, name) for kind, name, _ in counts} | {("word", x) for n in BESIDE for x in (n, f".{n}")}
-    odds = lambda kind, name, prior=0.0: math.log((counts[kind, name, True] + 1) / (counts[kind, name, False] + 1 + prior))
     out = {}
-    for kind, name in names - {("word", "")}:
-        known = name.lstrip(".") in BESIDE
-        score = odds(kind, name, PRIOR_WORDS if kind == "word" and known else 0.0)
-        if kind == "word" and name[0] == "." and not known:
-            score -= odds("word", "")
-        out[kind, name] = max(-STRONGEST, min(STRONGEST, score))
+    for kind, name in names:
+        prior = PRIOR_WORDS if kind == "word" and name.lstrip(".") in BESIDE else 0.0
+        odds = math.log((counts[kind, name, True] + 1) / (counts[kind, name, False] + 1 + prior))
+        out[kind, name] = max(-STRONGEST, min(STRONGEST, odds))
     return out
 
 
@@ -255,23 +271,30 @@ def train_scores(pages: DataFrame, html_column: str = "html", training_rows: int
     return fit_scores(rows)
 
 
-def word_scores(found: list[Block], scores: dict[tuple[str, str], float]) -> list[float]:
-    """Score of one word of each block.
+def word_scores(found: list[Block], scores: dict[tuple[str, str], float]) -> tuple[list[float], list[float]]:
+    """Score of one word of each block: by itself, and as part of a region.
 
-    Text outside ``article`` and ``main`` is no main text on a page that marks
-    it by them. On other pages it is, unless the classes around it say
-    otherwise.
+    A class or element that stands almost only outside the main text of other
+    pages decides, also within an article. Other text scores by its ``article``
+    or ``main``; text outside them is no main text on a page that marks it so.
+    On pages without them, text scores by how its classes compare with all
+    text. There, text made of links counts against a region, but stays if the
+    region goes on behind it.
     """
     marked, frame = _frame(found)
-    out = []
+    usual = scores.get(("word", ""), 0.0)
+    alone, joined = [], []
     for b in found:
-        if beside := _beside(b, frame):
-            out.append(min(scores.get(("word", m), -1.0) for m in beside))
+        marks = [scores["word", m] for e in b.around if e.at not in frame for m in e.marks - CONTENT if ("word", m) in scores]
+        if marks and min(marks) <= AGAINST:
+            score = min(marks)
         elif marked:
-            out.append(max((scores.get(("word", e.name), 1.0) for e in b.around if e.name in CONTENT), default=-1.0))
+            score = max((scores.get(("word", e.name), 0.0) for e in b.around if e.name in CONTENT), default=-1.0)
         else:
-            out.append(1.0 + sum(scores.get(("word", m), 0.0) for m in _plain(b)))
-    return out
+            score = 1.0 + sum(x - usual for x in marks) if scores else 0.0
+        alone.append(score)
+        joined.append(score + min(0.0, scores.get(("word", LINKS), 0.0)) if b.linked and not marked else score)
+    return alone, joined
 
 
 def _holder(region: list[tuple[Element, ...]]) -> list[int]:
@@ -284,18 +307,18 @@ def _holder(region: list[tuple[Element, ...]]) -> list[int]:
 def main_text(page: str, scores: dict[tuple[str, str], float]) -> str:
     """Text of the best region of a page; empty if no word scores above zero."""
     found = list(read_blocks(page))
-    words = [score * b.size for b, score in zip(found, word_scores(found, scores))]
+    alone, joined = word_scores(found, scores)
     best, start, end, total, since = 0.0, 0, 0, 0.0, 0
     for k, b in enumerate(found):
         total += sum(min(0.0, scores.get(("tag", t), 0.0)) for t in b.tags)
         if total <= 0:
             total, since = 0.0, k
-        total += words[k]
+        total += joined[k] * b.size
         if total > best:
             best, start, end = total, since, k + 1
-    whole = _holder([b.around for b, w in zip(found[start:end], words[start:end]) if w > 0])
-    inside = lambda k, b: start <= k < end or whole and [e.at for e in b.around[: len(whole)]] == whole
-    return " ".join(b.text for k, b in enumerate(found) if words[k] > 0 and inside(k, b))
+    whole = _holder([b.around for b, w in zip(found[start:end], joined[start:end]) if w > 0])
+    held = lambda k, b: joined[k] > 0 and whole and [e.at for e in b.around[: len(whole)]] == whole
+    return " ".join(b.text for k, b in enumerate(found) if alone[k] > 0 and (start <= k < end or held(k, b)))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", scores: dict[tuple[str, str], float] | None = None) -> DataFrame:

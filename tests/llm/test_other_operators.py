@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,24 @@ def test_headings_denied_classes_and_odd_attributes_stay():
     assert main_text.main_text(page(text), made_up_scores()) == "Related work one Search two three"
 
 
+def test_learned_weights_decide_what_stands_beside_the_text():
+    """The class ``rail`` is in no list; made-up pages show it only outside their articles."""
+    rail = "<div class=rail>more stories for you</div>"
+    learned = sum((main_text.label_counts(page("<div class=lead>a few words</div><p>and others</p>", rail)) for _ in range(30)), Counter())
+    scores = main_text.fit_scores([(*key, n) for key, n in learned.items()])
+    for html in (page(f"<p>One</p>{rail}<p>two</p>"), f"<div><p>One</p>{rail}<p>two</p></div>"):
+        assert main_text.main_text(html, scores) == "One two"
+        assert main_text.main_text(html, {k: v for k, v in scores.items() if k[1] != ".rail"}) == "One more stories for you two"
+        assert main_text.main_text(html, {}) == ""
+
+
+def test_scan_cuts_off_lists_of_links_but_keeps_linked_text_within():
+    menu = "<div><a href=/a>Start page</a> <a href=/b>All news</a></div>"
+    first = "Some words <a href=/x>of</a> a text that is long enough to outweigh two words made of links"
+    text = f"<p>{first}</p><p><a href=/c>a source</a></p><p>and the rest of it, which is again a text of more than ten words</p>"
+    assert main_text.main_text(f"<body>{menu}{text}{menu}</body>", made_up_scores()) == re.sub("<[^>]*>", "", text.replace("</p><p>", " "))
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, tables_dir):
     import sentencepiece
 
