@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.clickstream import analyses as A
-from bizlens.clickstream import attribution, baskets, loading
+from bizlens.clickstream import attribution, baskets, lift, loading
 from bizlens.sources.tables import read_table, replace_table
 
 
@@ -152,3 +152,7 @@ def ad_click_attribution_by_page(spark: SparkSession, tables_dir: str) -> DataFr
 def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules between products bought together in at least one basket of a hundred."""
     return baskets.association_rules(baskets.purchased_baskets(_events(spark, tables_dir), _pages(spark, tables_dir)))
+
+
+def campaign_product_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lift.campaign_product_lift(_events(spark, tables_dir), _pages(spark, tables_dir), _campaigns(spark, tables_dir))

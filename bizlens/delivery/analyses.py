@@ -102,7 +102,8 @@ def delivered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.join(delivered_orders(orders).select("order_id"), "order_id", "left_semi")
 
 
-def _price(prices: dict[int, int], default: int):
+def item_price(prices: dict[int, int], default: int):
+    """Price of an item by its pizza, in dollars."""
     expr = F.lit(default)
     for pizza_id, price in prices.items():
         expr = F.when(F.col("pizza_id") == pizza_id, F.lit(price)).otherwise(expr)
@@ -367,7 +368,7 @@ def ingredient_usage(items: DataFrame, orders: DataFrame, recipes: DataFrame, to
 def delivery_revenue(items: DataFrame, orders: DataFrame, prices=DEFAULT_PRICES, default=DEFAULT_PRICE) -> DataFrame:
     """Revenue of delivered items at fixed prices."""
     d = delivered_items(items, orders)
-    return d.agg(F.sum(_price(prices, default)).cast("bigint").alias("revenue_dollars"))
+    return d.agg(F.sum(item_price(prices, default)).cast("bigint").alias("revenue_dollars"))
 
 
 def revenue_with_extras(
@@ -377,7 +378,7 @@ def revenue_with_extras(
     d = delivered_items(items, orders)
     extras = F.when(F.col("extras").isNull(), F.lit(0)).otherwise(F.size("extras"))
     return d.agg(
-        F.sum(_price(prices, default) + extras * fee).cast("bigint").alias("revenue_dollars")
+        F.sum(item_price(prices, default) + extras * fee).cast("bigint").alias("revenue_dollars")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.delivery import analyses as A
-from bizlens.delivery import peaks
+from bizlens.delivery import peaks, scores
 from bizlens.sources.tables import read_table, replace_table
 
 
@@ -155,3 +155,7 @@ def hour_of_day_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peaks.peak_deliveries(orders(spark, tables_dir))
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scores.customer_value_scores(items(spark, tables_dir), orders(spark, tables_dir))

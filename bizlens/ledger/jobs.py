@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.ledger import analyses as A
+from bizlens.ledger import node_storage as nodes
 from bizlens.ledger import storage
 from bizlens.sources.tables import read_table
 
@@ -67,3 +68,7 @@ def active_customers_exclusive(spark: SparkSession, tables_dir: str) -> DataFram
 
 def storage_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.storage_demand(read_table(spark, tables_dir, "customer_transactions"))
+
+
+def node_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nodes.node_storage(_nodes(spark, tables_dir), _txns(spark, tables_dir))

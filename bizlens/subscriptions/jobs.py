@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.sources.tables import read_table, replace_table
 from bizlens.subscriptions import analyses as A
-from bizlens.subscriptions import churn, revenue
+from bizlens.subscriptions import churn, retention, revenue
 
 
 def _subs(spark, d):
@@ -76,3 +76,7 @@ def recurring_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscriber_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.subscriber_churn_risk(_subs(spark, tables_dir))
+
+
+def subscription_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.subscription_retention(_subs(spark, tables_dir))

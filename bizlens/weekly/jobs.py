@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.sources.tables import read_table, replace_table
 from bizlens.weekly import analyses as A
+from bizlens.weekly import impact
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +77,7 @@ def period_growth_by_dimension(spark: SparkSession, tables_dir: str) -> DataFram
 
 def week_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.week_coverage(clean(spark, tables_dir))
+
+
+def sales_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return impact.sales_change_impact(clean(spark, tables_dir))

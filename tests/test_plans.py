@@ -10,7 +10,7 @@ import pytest
 
 from bizlens.plans.inspect import has_cartesian_product, plan_text, python_nodes, scans
 
-DOMAINS = ["clickstream", "delivery", "subscriptions", "ledger", "weekly"]
+DOMAINS = ["clickstream", "delivery", "subscriptions", "ledger", "weekly", "sources"]
 HELPERS = {"items", "orders", "clean", "load_ratings"}
 
 

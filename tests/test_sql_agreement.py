@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same, job, expected_sql
 
-DOMAINS = ["clickstream", "delivery", "subscriptions", "ledger", "weekly"]
+DOMAINS = ["clickstream", "delivery", "subscriptions", "ledger", "weekly", "sources"]
 
 CASES = [(d, name, sql) for d in DOMAINS for name, sql in expected_sql(d).items()]
 
