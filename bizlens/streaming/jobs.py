@@ -16,10 +16,11 @@ from bizlens.clickstream import analyses as click
 from bizlens.functions.dates import hour_start
 from bizlens.ledger.analyses import signed_amount
 from bizlens.sources.schemas import schema_of
-from bizlens.sources.tables import read_table, replace_table
+from bizlens.sources.tables import read_table, replace_table, stored_table
 from bizlens.streaming.changelog import ChangeLog
 from bizlens.streaming.sources import FILES_PER_BATCH, source_path, stream_table
 
+
 def hourly_order_volume_stream(
     spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -75,11 +76,21 @@ def visit_summary_stream(
 
     Each micro-batch adds its events to a store cut into buckets of visits,
     then sums up anew the visits that it touched, copies and late events
-    included. The stream itself keeps no state, so nothing has to be dropped
-    to bound it. Owners and campaigns are attached when the table is read.
+    included, and stores the next version of ``visits``. The stream itself
+    keeps no state, so nothing has to be dropped to bound it. Owners and
+    campaigns are attached whenever a version is stored; without new events,
+    a run stores one too, because they may have changed.
     """
     log = ChangeLog(spark, "visits_by_batch", source_path(tables_dir, "web_events"), root)
     pages = read_table(spark, tables_dir, "page_hierarchy")
+    versions: list[StructType] = []
+
+    def store_visits() -> DataFrame:
+        users = read_table(spark, tables_dir, "web_users")
+        campaigns = read_table(spark, tables_dir, "campaign_identifier")
+        visits = click.attach_owner_and_campaign(log.current(["visit_id"], VISIT_ROW), users, campaigns)
+        return replace_table(visits, spark, "visits", root, source=tables_dir)
+
     schema = StructType([*schema_of("web_events").fields, StructField("bucket", IntegerType()), StructField("batch_id", LongType())])
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
@@ -90,9 +101,7 @@ def visit_summary_stream(
         stored = session.read.schema(schema).parquet(f"{log.base}/events").where(F.col("batch_id") <= batch_id)
         touched = stored.where(F.col("batch_id") == batch_id).select("bucket", "visit_id").distinct()
         log.write_batch(click.visit_rollup(stored.join(touched, ["bucket", "visit_id"], "left_semi"), pages), batch_id)
+        versions.append(store_visits().schema)
 
     log.run(stream_table(spark, tables_dir, "web_events", files_per_batch), "visit_summary_stream", rebuild)
-    users = read_table(spark, tables_dir, "web_users")
-    campaigns = read_table(spark, tables_dir, "campaign_identifier")
-    visits = click.attach_owner_and_campaign(log.current(["visit_id"], VISIT_ROW), users, campaigns)
-    return replace_table(visits, spark, "visits", root, source=tables_dir)
+    return stored_table(spark, "visits", versions[-1], root, source=tables_dir) if versions else store_visits()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -64,6 +65,21 @@ def test_a_folder_behind_a_uri_is_read(spark, data_root, job, table, domain, bat
     assert_same(getattr(jobs, job)(spark, f"file://{root}"), expected_sql(domain)[batch], tables_dir)
 
 
+def test_visits_are_stored_after_every_micro_batch(spark, data_root):
+    root, slices = _land(os.path.join(data_root, "odd"), "web_events", 3)
+    _drop(root, "web_events", slices, 0, 3)
+    out = tempfile.mkdtemp(prefix="visits-")
+    final = jobs.visit_summary_stream(spark, root, out, files_per_batch=1)
+    (table,) = os.listdir(f"{out}/tables")
+    versions = sorted(x for x in os.listdir(f"{out}/tables/{table}/versions") if x.endswith(".json") and x[0].isdigit())
+    sizes = []
+    for name in versions:
+        with open(f"{out}/tables/{table}/versions/{name}") as found:
+            (part,) = json.load(found)["parts"]
+        sizes.append(spark.read.parquet(f"{out}/tables/{table}/data/{part}").count())
+    assert len(sizes) == 3 and 0 < sizes[0] < sizes[1] < sizes[2] == final.count()
+
+
 def test_a_damaged_log_is_an_error_and_an_absent_one_is_empty(spark):
     from bizlens.streaming.changelog import ChangeLog
 
