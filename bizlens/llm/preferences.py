@@ -11,15 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _plain(text: Column) -> Column:
+    """The text with one more backslash in each ``<|``, so that it can't pass for the start of a turn."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def _heading(turn: Column) -> Column:
+    return F.concat(F.lit("<|"), _plain(turn.role), F.lit("|>\n"))
+
+
+def _body(turn: Column) -> Column:
+    return F.concat(_plain(turn.text), F.lit("\n"))
+
+
 def _rendered(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), turn.role, F.lit("|>\n"), turn.text, F.lit("\n"))
+    return F.concat(_heading(turn), _body(turn))
 
 
 def _segments(turns: Column) -> Column:
     """A heading and a body per turn; only what the assistant says is learned."""
     parts = lambda t: F.array(
-        F.struct(F.concat(F.lit("<|"), t.role, F.lit("|>\n")).alias("text"), F.lit(False).alias("learned")),
-        F.struct(F.concat(t.text, F.lit("\n")).alias("text"), (t.role == "assistant").alias("learned")),
+        F.struct(_heading(t).alias("text"), F.lit(False).alias("learned")),
+        F.struct(_body(t).alias("text"), (t.role == "assistant").alias("learned")),
     )
     return F.flatten(F.transform(turns, parts))
 
@@ -31,7 +44,8 @@ def preference_pairs(turns: DataFrame, id_column: str = "conv_id") -> DataFrame:
     which says to which version a row belongs. ``chosen`` and ``rejected`` in
     the result are arrays of segments with ``text`` and ``learned``. Turns are
     ordered by number, then role and text; rows that repeat wholly count
-    once. A missing role or text counts as empty, and rows without ``chosen``
+    once. ``<|`` inside a text or role becomes ``<\\|``, and ``<\\|`` gets another
+    backslash, so the change can be undone. A missing role or text counts as empty, and rows without ``chosen``
     are ignored. Equal versions have empty completions, and a conversation
     with one version has an empty prompt and one empty completion. One
     conversation is one training example, so it has to fit into memory.
