@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.numeric import percent, round_mean
 from bizlens.operators.joins import range_join
 from bizlens.operators.select import top_k
+from bizlens.operators.shares import deal, tasks_for
 
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 CHECKOUT_PAGE = 12
@@ -41,14 +42,15 @@ def _is(event_type: int):
     return F.col("event_type") == event_type
 
 
-def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+def distinct_events(events: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """Events with copies (same visit and sequence number) kept once, with ``columns``.
 
     The rows are partitioned by visit, so what follows per visit needs no
-    other shuffle. Copies are equal in all columns, which makes every column
-    a grouping key of a hash aggregate; only these columns are read.
+    other shuffle; they fill more tasks the more events there are. Copies are
+    equal in all columns, which makes every column a grouping key of a hash
+    aggregate; only these columns are read.
     """
-    return events.select("visit_id", "sequence_number", *columns).repartition("visit_id").distinct()
+    return deal(events.select("visit_id", "sequence_number", *columns), "visit_id", tasks=tasks).distinct()
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
@@ -337,11 +339,12 @@ def campaign_overlap(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     One row per such visit and campaign that holds any of its events:
     ``events``, ``events_inside`` and ``percentage_inside``.
     """
-    own = distinct_events(events, "event_time")
+    tasks = tasks_for(events)
+    own = distinct_events(events, "event_time", tasks=tasks)
     iv = campaigns.select("campaign_id", "campaign_name", F.col("start_date").alias("_s"), F.col("end_date").alias("_e"))
     held = range_join(own, iv, "event_time", "_s", "_e", how="left", span=event_span(events))
     counts = held.groupBy("visit_id", "campaign_id", "campaign_name").agg(F.count("*").alias("events_inside"))
-    sizes = events.select("visit_id", "sequence_number").repartition("visit_id").distinct().groupBy("visit_id").agg(F.count("*").alias("events"))
+    sizes = distinct_events(events, tasks=tasks).groupBy("visit_id").agg(F.count("*").alias("events"))
     both = counts.where("campaign_id IS NOT NULL").join(sizes, "visit_id")
     divided = F.max(F.col("events_inside") < F.col("events")).over(Window.partitionBy("visit_id"))
     return both.withColumn("_divided", divided).where("_divided").select(
