@@ -10,6 +10,7 @@ from bizlens.plans.inspect import plan_text
 
 JOBS = [
     "best_view_to_purchase",
+    "category_funnel",
 ]
 
 
