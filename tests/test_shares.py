@@ -11,6 +11,7 @@ from bizlens.plans.inspect import plan_text
 JOBS = [
     "best_view_to_purchase",
     "category_funnel",
+    "funnel_conversion_rates",
 ]
 
 
