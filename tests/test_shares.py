@@ -12,6 +12,7 @@ JOBS = [
     "best_view_to_purchase",
     "category_funnel",
     "funnel_conversion_rates",
+    "funnel_leaders",
 ]
 
 
