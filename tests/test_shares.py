@@ -13,6 +13,7 @@ JOBS = [
     "category_funnel",
     "funnel_conversion_rates",
     "funnel_leaders",
+    "product_funnel",
 ]
 
 
