@@ -14,6 +14,7 @@ JOBS = [
     "funnel_conversion_rates",
     "funnel_leaders",
     "product_funnel",
+    "abandonment_leader",
 ]
 
 
