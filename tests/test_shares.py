@@ -15,6 +15,7 @@ JOBS = [
     "funnel_leaders",
     "product_funnel",
     "abandonment_leader",
+    "top_purchased_products",
 ]
 
 
