@@ -16,6 +16,7 @@ JOBS = [
     "product_funnel",
     "abandonment_leader",
     "top_purchased_products",
+    "ad_click_attribution_by_page",
 ]
 
 
