@@ -17,6 +17,7 @@ JOBS = [
     "abandonment_leader",
     "top_purchased_products",
     "ad_click_attribution_by_page",
+    "category_activity",
 ]
 
 
