@@ -18,6 +18,7 @@ JOBS = [
     "top_purchased_products",
     "ad_click_attribution_by_page",
     "category_activity",
+    "top_viewed_pages",
 ]
 
 
