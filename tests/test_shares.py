@@ -19,6 +19,7 @@ JOBS = [
     "ad_click_attribution_by_page",
     "category_activity",
     "top_viewed_pages",
+    "visit_campaign_overlap",
 ]
 
 
