@@ -20,6 +20,7 @@ JOBS = [
     "category_activity",
     "top_viewed_pages",
     "visit_campaign_overlap",
+    "events_by_type",
 ]
 
 
