@@ -7,6 +7,7 @@ import pytest
 from bizlens.clickstream import jobs as clickstream
 from bizlens.operators import shares
 from bizlens.plans.inspect import plan_text
+from bizlens.sources import audit
 
 JOBS = [
     "best_view_to_purchase",
@@ -36,3 +37,11 @@ def test_events_fill_more_tasks_the_more_there_are(spark, tables_dir, monkeypatc
 def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
     monkeypatch.setattr(shares, "ROWS_PER_TASK", 100)
     assert [shares.deal(spark.range(n), "id").rdd.getNumPartitions() for n in (0, 100, 101, 1000)] == [1, 1, 2, 10]
+
+
+def test_audited_values_carry_a_number_for_their_column(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(audit, "stage", lambda df, name: stored.append(df) or df)
+    audit.audit(spark, {"a": spark.createDataFrame([(1, "x")], "id int, v string")}, [("a", "id", "a")])
+    assert [dict(df.dtypes).get("place") for df in stored] == ["int"]
+    assert "table_name" not in stored[0].columns
