@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bizlens.clickstream import jobs as clickstream
+from bizlens.delivery import jobs as delivery
 from bizlens.operators import shares
 from bizlens.plans.inspect import plan_text
 from bizlens.sources import audit
@@ -39,6 +40,11 @@ def test_number_of_tasks_follows_the_rows(spark, monkeypatch):
     assert [shares.deal(spark.range(n), "id").rdd.getNumPartitions() for n in (0, 100, 101, 1000)] == [1, 1, 2, 10]
 
 
+def test_labels_leave_items_where_they_are(spark, tables_dir):
+    plan = plan_text(delivery.item_labels(spark, tables_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_audited_values_carry_a_number_for_their_column(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(audit, "stage", lambda df, name: stored.append(df) or df)
