@@ -68,6 +68,7 @@ def load_events(
     if stored is not None and holds_load(spark, EVENT_TABLE, load, root, source):
         return stored
     rows = described_events(unseen_events(batch, stored), users, pages)
+    rows = rows.sortWithinPartitions(*KEYS)  # a visit's events side by side take less room in files and when they are shuffled
     return append_table(rows, spark, EVENT_TABLE, event_schema(), root, source, load=load)
 
 

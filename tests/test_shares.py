@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bizlens.clickstream import jobs as clickstream
+from bizlens.clickstream import loading
 from bizlens.delivery import jobs as delivery
 from bizlens.operators import shares
 from bizlens.plans.inspect import plan_text
@@ -51,3 +52,12 @@ def test_audited_values_carry_a_number_for_their_column(spark, monkeypatch):
     audit.audit(spark, {"a": spark.createDataFrame([(1, "x")], "id int, v string")}, [("a", "id", "a")])
     assert [dict(df.dtypes).get("place") for df in stored] == ["int"]
     assert "table_name" not in stored[0].columns
+
+
+def test_stored_events_lie_by_visit_in_compact_files(spark, data_root, tmp_path):
+    table = loading.load_all_events(spark, f"{data_root}/sf0.001", root=str(tmp_path), batches=1)
+    files = table.inputFiles()
+    assert files and all(".zstd." in f for f in files)
+    for file in files:
+        keys = [tuple(r) for r in spark.read.parquet(file).select("visit_id", "sequence_number").collect()]
+        assert keys == sorted(keys)
